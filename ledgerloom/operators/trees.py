@@ -69,26 +69,24 @@ def subtree_totals(node_cells: DataFrame, closure_pairs: DataFrame, node_col: st
     return joined.groupBy(F.col("ancestor_id"), *by).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def sibling_order_paths(nodes: DataFrame, edges: DataFrame, closure_pairs: DataFrame,
-                        id_col: str, group_col: str, sort_cols: list[str]) -> DataFrame:
+def sibling_order_paths(nodes: DataFrame, closure_pairs: DataFrame, group_col: str,
+                        sort_cols: list[str]) -> DataFrame:
     """Depth-first display order of a forest.
 
-    Siblings (same parent within ``group_col``) are ranked by ``sort_cols``;
-    a node's path is the array of ranks from its root down to itself, and
-    sorting by that array gives parents before their subtrees.  Returns
-    ``node_id, parent_id, depth, path``.
+    ``nodes`` holds ``node_id``, ``parent_id``, ``group_col`` and the sort
+    columns.  Siblings (same parent within ``group_col``) are ranked by
+    ``sort_cols``; a node's path is the array of ranks from its root down to
+    itself, and sorting by that array puts every parent directly before its
+    subtree.  Returns ``node_id, depth, path``.
     """
-    ranked = (nodes.join(edges, nodes[id_col] == edges["node_id"])
-              .withColumn("_rank", F.row_number().over(
-                  Window.partitionBy(group_col, "parent_id").orderBy(*[F.col(c).asc_nulls_last() for c in sort_cols]))))
-    ranks = ranked.select("node_id", "_rank")
-    steps = closure_pairs.join(ranks, closure_pairs["ancestor_id"] == ranks["node_id"]).select(
-        closure_pairs["node_id"].alias("node_id"), "distance", "_rank")
-    paths = steps.groupBy("node_id").agg(
+    ranks = nodes.select("node_id", F.row_number().over(
+        Window.partitionBy(group_col, "parent_id").orderBy(*[F.col(c).asc_nulls_last() for c in sort_cols])
+    ).alias("_rank"))
+    steps = closure_pairs.join(ranks.withColumnRenamed("node_id", "ancestor_id"), "ancestor_id")
+    return steps.groupBy("node_id").agg(
         F.max("distance").alias("depth"),
         F.transform(F.sort_array(F.collect_list(F.struct(F.col("distance"), F.col("_rank"))), asc=False),
                     lambda s: s["_rank"]).alias("path"))
-    return ranked.select("node_id", "parent_id", group_col).join(paths, "node_id")
 
 
 def dotted_code_parents(centres: DataFrame, id_col: str, code_col: str) -> DataFrame:

@@ -10,7 +10,8 @@ from ledgerloom.operators.facts import (
     FACT_OUTPUT_COLUMNS, bank_line_references, enrichment_lookup, fact_rows, posted_statuses,
 )
 from ledgerloom.plans.store import FactStore
-from ledgerloom.sources.tables import ErpTables, ledger
+from ledgerloom.session import new_work_dir
+from ledgerloom.sources.tables import ErpTables, erp_job, ledger
 
 
 def fact_view(tables: ErpTables, postings: DataFrame | None = None) -> DataFrame:
@@ -54,18 +55,33 @@ def write_dates_for(store: FactStore, days: DataFrame) -> None:
     store.write_dates(extend_dates(existing, days), append=existing is not None)
 
 
-def build_accounting_facts(tables: ErpTables, store: FactStore) -> DataFrame:
-    """Run the full build and return the published columns of the written facts."""
+def store_for(tables: ErpTables, store_root: str | None, label: str) -> FactStore:
+    """The store at ``store_root``, or a fresh one under the checkpoint folder."""
+    return FactStore(tables.spark, store_root or new_work_dir(tables.spark, label))
+
+
+@erp_job
+def accounting_facts_job(tables: ErpTables) -> DataFrame:
+    """The published fact columns, computed without writing (for ad-hoc use)."""
+    return accounting_facts(tables)
+
+
+@erp_job
+def build_accounting_facts(tables: ErpTables, store_root: str | None = None) -> DataFrame:
+    """Full build into a store; returns the published columns of the written facts."""
+    store = store_for(tables, store_root, "facts")
     build_fact_table(tables, store)
     return store.facts().select(*FACT_OUTPUT_COLUMNS)
 
 
-def build_date_dimension(tables: ErpTables, store: FactStore | None = None) -> DataFrame:
-    """The date dimension of all posting days; written to ``store`` when given."""
-    days = posting_days(tables.fact_acct.select("dateacct"))
-    if store is None:
-        return extend_dates(None, days)
-    existing = store.dates()
-    new = extend_dates(existing, days)
-    store.write_dates(new, append=existing is not None)
-    return store.dates()
+@erp_job
+def build_date_dimension(tables: ErpTables, store_root: str | None = None) -> DataFrame:
+    """Write (or extend) the date dimension of all posting days and return it.
+
+    Days already in the store keep their keys; new days are numbered upward
+    from the highest key in date order.
+    """
+    store = store_for(tables, store_root, "dates")
+    write_dates_for(store, posting_days(tables.fact_acct.select("dateacct")))
+    return store.dates().select("datedimension_id", "date", "year", "month", "day", "dow", "doy",
+                                "quarter", "week", "iso_year")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,3 +92,18 @@ def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -
 
 def null_of(dtype: T.DataType):
     return F.lit(None).cast(dtype)
+
+
+def erp_job(fn):
+    """Make a job over :class:`ErpTables` callable as ``job(spark, folder, **options)``.
+
+    The folder holds one Parquet extract per table.  The undecorated function
+    stays available as ``job.on_tables(tables, **options)`` for callers that
+    already hold the tables.
+    """
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, **options):
+        return fn(ErpTables(spark, root), **options)
+
+    run.on_tables = fn
+    return run
