@@ -22,7 +22,7 @@ DAY_TIME = "dd.MM.yyyy HH:mm"
 
 def display_number(c, pattern: str) -> Column:
     """Format a number with a ``DecimalFormat`` pattern (half-even rounding)."""
-    return F.format_number(F.col(c) if isinstance(c, str) else c, pattern)
+    return F.call_function("format_number", F.col(c) if isinstance(c, str) else c, F.lit(pattern))
 
 
 def nonzero_price(c) -> Column:

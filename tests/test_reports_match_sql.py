@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerloom.plans import accounting_facts as af
+from ledgerloom.plans import checkup_reports as ck
 from ledgerloom.plans import cube_reports as cr
 from ledgerloom.plans import dimension_tables as dims
 from ledgerloom.plans.sql import reference_sql
@@ -62,3 +63,26 @@ def test_report_matches_reference_sql(spark, sf001, con, name):
                                   "dense_cells_category_year", "cost_centre_dimension"])
 def test_report_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same(JOBS[name](spark, odd), duck(odd), reference_sql(name))
+
+
+
+
+CHECKUP_JOBS = {
+    "checkup_goods_by_record": ck.checkup_goods_by_record,
+    "checkup_goods_display": ck.checkup_goods_display,
+    "checkup_goods_by_partner_day": ck.checkup_goods_by_partner_day,
+    "checkup_goods_by_partner_day_warehouse": ck.checkup_goods_by_partner_day_warehouse,
+    "checkup_goods_consecutive_runs": ck.checkup_goods_consecutive_runs,
+    "checkup_packaging_by_record": ck.checkup_packaging_by_record,
+    "checkup_packaging_by_partner_day": ck.checkup_packaging_by_partner_day,
+    "checkup_line_counts": ck.checkup_line_counts,
+    "checkup_headers": ck.checkup_headers,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CHECKUP_JOBS))
+def test_checkup_matches_reference_sql(spark, name, folder):
+    from tests.conftest import data_root
+    root = f"{data_root()}/{folder}"
+    assert_same(CHECKUP_JOBS[name](spark, root), duck(root), reference_sql(name))
