@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.session import ensure_context_checkpoint
+
 
 class CycleError(ValueError):
     """The parent edges of a tree contain a cycle."""
@@ -33,6 +35,8 @@ def closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     node that reaches itself lies on a cycle, which raises :class:`CycleError`
     naming it.
     """
+    if checkpoint:
+        ensure_context_checkpoint(edges.sparkSession)
     up = edges.where(F.col("parent_id").isNotNull()).select(
         F.col("node_id").alias("_child"), F.col("parent_id").alias("_parent"))
     parts = [edges.select(F.col("node_id").alias("ancestor_id"), "node_id",

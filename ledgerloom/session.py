@@ -57,3 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/ledgerloom/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_context_checkpoint(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the session's shared checkpoint folder."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
