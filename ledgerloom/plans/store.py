@@ -80,14 +80,20 @@ class FactStore:
          .write.mode("overwrite").partitionBy("id_block").parquet(self.state_path))
 
     # -- partial rewrites ----------------------------------------------------
-    def _stage_and_replace(self, content: DataFrame, path: str, part_col: str) -> None:
+    def _stage_and_replace(self, content: DataFrame, path: str, part_col: str) -> set:
+        """Stage ``content`` and write it over ``path``; returns the partition values written."""
         stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        schema = content.schema
         content.write.partitionBy(part_col).parquet(stage)
         try:
-            (self.spark.read.parquet(stage).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
+            staged = self.spark.read.schema(schema).parquet(stage)
+            written = {r[0] for r in staged.select(part_col).distinct().collect()}
+            if written:
+                (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(part_col).parquet(path))
         finally:
             remove_own_folder(self.spark, stage)
+        return written
 
     def _touched(self, frames: list[DataFrame | None], part_col: str) -> list:
         parts = [f.select(part_col) for f in frames if f is not None]
@@ -118,28 +124,25 @@ class FactStore:
         if updates is not None:
             current = update_from(current, updates.select("fact_acct_id", *update_cols), "fact_acct_id", update_cols)
         content = current if upserts is None else current.unionByName(upserts.select(*current.columns))
-        self._stage_and_replace(content, self.facts_path, "acct_month")
-        if deletes is not None:
-            self._drop_emptied_months(months)
+        written = self._stage_and_replace(content, self.facts_path, "acct_month")
+        emptied = [m for m in months if m not in written]
+        if emptied:
+            self._drop_months(emptied)
         return months
 
-    def _drop_emptied_months(self, months: list) -> None:
+    def _drop_months(self, emptied: list) -> None:
         """Months with no rows left are removed through a static partition overwrite."""
-        present = {r[0] for r in self.facts().where(F.col("acct_month").isin(months))
-                   .select("acct_month").distinct().collect()}
-        emptied = [m for m in months if m not in present]
-        if not emptied:
-            return
         name = f"facts_{uuid.uuid4().hex[:8]}"
         schema = self.facts().schema
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "acct_month")
         self.spark.sql(f"CREATE TABLE {name} ({cols}, acct_month int) USING parquet "
                        f"PARTITIONED BY (acct_month) LOCATION '{self.facts_path}'")
         try:
-            data_cols = ", ".join(f"`{f.name}`" for f in schema.fields if f.name != "acct_month")
+            nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                                for f in schema.fields if f.name != "acct_month")
             for m in emptied:
                 self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (acct_month={int(m)}) "
-                               f"SELECT {data_cols} FROM {name} WHERE false")
+                               f"SELECT {nothing} WHERE false")
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
