@@ -1,12 +1,18 @@
 """The maintained tables: facts by accounting month, dates, load state by id block.
 
 Plain Parquet folders offer no UPDATE, so every change is written as a
-rewrite of only the partitions it touches: their new content is first staged
-in a fresh folder (which also cuts the lineage back to the old files) and then
-written over the table with dynamic partition overwrite.  Writes go dates
-first, then facts, then load state, so a call that fails midway can simply be
-repeated: a repeated load replaces rows by key instead of adding copies.  One
-writer at a time is assumed; readers may see a half-written call.
+rewrite of only the partitions it touches, with dynamic partition overwrite:
+Spark writes the new partitions to its own staging folder and swaps them in
+at job commit, so the job may read the partitions it replaces.  Writes go
+dates first, then facts, then load state, so a call that fails midway can
+simply be repeated: a repeated load replaces rows by key instead of adding
+copies.  One writer at a time is assumed; readers may see a half-written call.
+
+File layout: every write carries a ``REBALANCE`` hint on the partition
+column, so adaptive execution splits a large month over several tasks and
+merges small ones (no month ends up in hundreds of tiny files, none in one
+huge task), and rows are sorted by account within each file, which lets
+Parquet row-group statistics skip files for account filters.
 """
 
 from __future__ import annotations
@@ -38,11 +44,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
-    p, fs = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def laid_out(df: DataFrame, part_col: str, order_col: str) -> DataFrame:
+    """Balanced write tasks per partition value, rows sorted by ``order_col`` in each file."""
+    return df.hint("rebalance", part_col).sortWithinPartitions(part_col, order_col)
 
 
 class FactStore:
@@ -70,30 +74,37 @@ class FactStore:
 
     # -- whole writes --------------------------------------------------------
     def write_facts(self, facts: DataFrame) -> None:
-        facts.write.mode("overwrite").partitionBy("acct_month").parquet(self.facts_path)
+        laid_out(facts, "acct_month", "account_id").write.mode("overwrite").partitionBy("acct_month") \
+            .parquet(self.facts_path)
+
+    def append_facts(self, facts: DataFrame) -> None:
+        """Add rows of postings that have no fact row yet (new files in their months)."""
+        laid_out(facts, "acct_month", "account_id").write.mode("append").partitionBy("acct_month") \
+            .parquet(self.facts_path)
+
+    def compact_months(self, months: list | None = None) -> None:
+        """Rewrite months (all when None) into balanced, account-sorted files.
+
+        Appends leave a few small files per month and call; compacting merges
+        them without changing any row.
+        """
+        facts = self.facts()
+        if months is not None:
+            facts = facts.where(F.col("acct_month").isin(months))
+        self._replace(facts, self.facts_path, "acct_month", "account_id")
 
     def write_dates(self, dates: DataFrame, append: bool = False) -> None:
         dates.write.mode("append" if append else "overwrite").parquet(self.dates_path)
 
     def write_state(self, state: DataFrame) -> None:
-        (state.select("fact_acct_id", "status", state_block().alias("id_block"))
-         .write.mode("overwrite").partitionBy("id_block").parquet(self.state_path))
+        laid_out(state.select("fact_acct_id", "status", state_block().alias("id_block")), "id_block",
+                 "fact_acct_id").write.mode("overwrite").partitionBy("id_block").parquet(self.state_path)
 
     # -- partial rewrites ----------------------------------------------------
-    def _stage_and_replace(self, content: DataFrame, path: str, part_col: str) -> set:
-        """Stage ``content`` and write it over ``path``; returns the partition values written."""
-        stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        schema = content.schema
-        content.write.partitionBy(part_col).parquet(stage)
-        try:
-            staged = self.spark.read.schema(schema).parquet(stage)
-            written = {r[0] for r in staged.select(part_col).distinct().collect()}
-            if written:
-                (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(part_col).parquet(path))
-        finally:
-            remove_own_folder(self.spark, stage)
-        return written
+    def _replace(self, content: DataFrame, path: str, part_col: str, order_col: str) -> None:
+        """Write ``content`` over the partitions it holds (others are left alone)."""
+        (laid_out(content, part_col, order_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
 
     def _touched(self, frames: list[DataFrame | None], part_col: str) -> list:
         parts = [f.select(part_col) for f in frames if f is not None]
@@ -124,8 +135,11 @@ class FactStore:
         if updates is not None:
             current = update_from(current, updates.select("fact_acct_id", *update_cols), "fact_acct_id", update_cols)
         content = current if upserts is None else current.unionByName(upserts.select(*current.columns))
-        written = self._stage_and_replace(content, self.facts_path, "acct_month")
-        emptied = [m for m in months if m not in written]
+        emptied = []
+        if deletes is not None:
+            kept = {r[0] for r in content.select("acct_month").distinct().collect()}
+            emptied = [m for m in months if m not in kept]
+        self._replace(content, self.facts_path, "acct_month", "account_id")
         if emptied:
             self._drop_months(emptied)
         return months
@@ -154,4 +168,4 @@ class FactStore:
             return
         current = self.spark.read.parquet(self.state_path).where(F.col("id_block").isin(blocks))
         content = current.join(ch.select("fact_acct_id"), "fact_acct_id", "left_anti").unionByName(ch)
-        self._stage_and_replace(content, self.state_path, "id_block")
+        self._replace(content, self.state_path, "id_block", "fact_acct_id")
