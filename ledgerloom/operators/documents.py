@@ -92,3 +92,20 @@ def standard_notes(documents: DataFrame, doc_types: DataFrame, type_col: str = "
     """Attach the standard note of each document's type (document types are a small table)."""
     notes = doc_types.select(F.col("c_doctype_id").alias(type_col), "documentnote")
     return documents.join(F.broadcast(notes), type_col, "left")
+
+
+def org_contact_blocks(org_partner: DataFrame, locations: DataFrame, users: DataFrame) -> DataFrame:
+    """Contact block of each organisation: name, address, tax id, phone, fax, postal code, city, e-mail.
+
+    ``org_partner``: ``ad_org_id``, ``c_bpartner_id``, ``name``, ``taxid``;
+    ``users``: the organisation's contacts (``c_bpartner_id``, ``ad_user_id``,
+    ``phone``, ``fax``, ``email``), of which the lowest id is used.  A phone or
+    fax of ``-`` and a missing tax id are hidden.
+    """
+    loc = preferred_org_address(locations).select("c_bpartner_id", "address1", "postal", "city")
+    contact = first_by(users, ["c_bpartner_id"], [F.col("ad_user_id")]).select("c_bpartner_id", "phone", "fax", "email")
+    out = org_partner.join(loc, "c_bpartner_id", "left").join(contact, "c_bpartner_id", "left")
+    return out.select("ad_org_id", "name", F.col("address1").alias("address"),
+                      hide_placeholder(F.col("taxid"), "").alias("vataxid"),
+                      hide_placeholder(F.col("phone"), "-").alias("phone"),
+                      hide_placeholder(F.col("fax"), "-").alias("fax"), "postal", "city", "email")
