@@ -80,6 +80,8 @@ def level_subtotals(cells_df: DataFrame, levels: Sequence[tuple[str, str]], labe
     keys = [k for _, k in levels]
     label_cols = [F.max(expr).alias(f"_label_{name}") for name, expr in labels.items() if name != "all"]
     carried = [F.max(c).alias(c) for c in carry]
+    if include_all:
+        cells_df = with_empty_member(cells_df)
     rolled = cells_df.rollup(*keys).agg(
         F.sum("credit").alias("credit"), F.sum("debit").alias("debit"),
         F.sum("postings").alias("postings"), F.grouping_id(*keys).alias("_gid"),
@@ -110,6 +112,19 @@ def level_subtotals(cells_df: DataFrame, levels: Sequence[tuple[str, str]], labe
             .drop("_gid", *[f"_label_{name}" for name in labels if name != "all"]))
 
 
+def with_empty_member(cells_df: DataFrame) -> DataFrame:
+    """Add one row whose keys and measures are all NULL.
+
+    A roll-up of no rows has no total row; with this row the All total always
+    exists (its sums stay NULL without facts), while at every grouped level
+    the row has NULL keys and is dropped as an unknown member.  It keeps the
+    total in the same single aggregation pass as the levels.
+    """
+    empty = cells_df.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in cells_df.schema.fields])
+    return cells_df.unionByName(empty)
+
+
 def grand_total(cells_df: DataFrame) -> DataFrame:
     """One row with the sums over all cells; present even when there are none."""
     return cells_df.agg(F.sum("credit").alias("credit"), F.sum("debit").alias("debit"),

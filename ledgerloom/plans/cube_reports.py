@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.calendar import accounting_day
 from ledgerloom.functions.labels import document_label, id_text, member_label
 from ledgerloom.operators.cube import (
-    DIFF, SUM, WIDE, cells, cross_totals, dense_grid, grand_total, grouping_id_of,
-    level_subtotals, pivot_table, reaggregate, with_measures,
+    DIFF, SUM, WIDE, cells, cross_totals, dense_grid, grouping_id_of,
+    level_subtotals, pivot_table, reaggregate, with_empty_member, with_measures,
 )
 from ledgerloom.operators.facts import PLACEHOLDER_ID, posted_statuses
 from ledgerloom.operators.trees import subtree_totals
@@ -35,14 +35,6 @@ def _partner_key():
     return F.coalesce(F.col("c_bpartner_id"), F.lit(PLACEHOLDER_ID).cast("bigint"))
 
 
-def _with_all(levels: DataFrame, cells_df: DataFrame, keys: list[str], label: str | None = "All") -> DataFrame:
-    """Level rows plus the All row, which exists even when there are no facts."""
-    total = grand_total(cells_df).select(*[F.lit(None).cast("bigint").alias(k) for k in keys],
-                                         "credit", "debit", "postings",
-                                         F.lit("all").alias("level"), F.lit(label).alias("label"))
-    return levels.unionByName(total, allowMissingColumns=True)
-
-
 def partner_dimension_frame(tables: ErpTables) -> DataFrame:
     return tables.c_bpartner.select(
         "c_bpartner_id", "c_bp_group_id", F.col("group_name").alias("group_label"),
@@ -65,10 +57,8 @@ def partner_group_subtotals(tables: ErpTables) -> DataFrame:
     per_partner = cells(facts, [_partner_key().alias("fact_partner")])
     dim = partner_dimension_frame(tables)
     joined = per_partner.join(dim, per_partner["fact_partner"] == dim["c_bpartner_id"], "left")
-    levels = level_subtotals(joined, [("group", "c_bp_group_id"), ("partner", "c_bpartner_id")],
-                             labels={"group": F.col("group_label"), "partner": F.col("partner_label")},
-                             include_all=False)
-    out = _with_all(levels, per_partner, ["c_bp_group_id", "c_bpartner_id"])
+    out = level_subtotals(joined, [("group", "c_bp_group_id"), ("partner", "c_bpartner_id")],
+                          labels={"group": F.col("group_label"), "partner": F.col("partner_label"), "all": F.lit("All")})
     return with_measures(out).select("level", "c_bp_group_id", "c_bpartner_id", "label",
                                      "credit", "debit", "balance")
 
@@ -81,10 +71,9 @@ def product_category_subtotals(tables: ErpTables) -> DataFrame:
     dim = tables.m_product.select("m_product_id", "m_product_category_id", "category_name",
                                   member_label(F.col("value"), " ", F.col("name")).alias("product_label"))
     joined = per_product.join(dim, per_product["fact_product"] == dim["m_product_id"], "left")
-    levels = level_subtotals(joined, [("category", "m_product_category_id"), ("product", "m_product_id")],
-                             labels={"category": F.col("category_name"), "product": F.col("product_label")},
-                             include_all=False)
-    out = _with_all(levels, per_product, ["m_product_category_id", "m_product_id"])
+    out = level_subtotals(joined, [("category", "m_product_category_id"), ("product", "m_product_id")],
+                          labels={"category": F.col("category_name"), "product": F.col("product_label"),
+                                  "all": F.lit("All")})
     return with_measures(out).select("level", "m_product_category_id", "m_product_id", "label",
                                      "credit", "debit", "balance")
 
@@ -96,11 +85,10 @@ def fiscal_period_subtotals(tables: ErpTables) -> DataFrame:
     per_period = cells(facts, [F.col("c_period_id").alias("fact_period")])
     dim = period_dimension_frame(tables)
     joined = per_period.join(dim, per_period["fact_period"] == dim["c_period_id"], "left")
-    levels = level_subtotals(joined, [("year", "c_year_id"), ("period", "c_period_id")],
-                             labels={"year": F.col("fiscalyear"), "period": F.col("name")},
-                             include_all=False, carry=["position"])
-    levels = levels.withColumn("position", F.when(F.col("level") == "period", F.col("position")))
-    out = _with_all(levels, per_period, ["c_year_id", "c_period_id"])
+    out = level_subtotals(joined, [("year", "c_year_id"), ("period", "c_period_id")],
+                          labels={"year": F.col("fiscalyear"), "period": F.col("name"), "all": F.lit("All")},
+                          carry=["position"])
+    out = out.withColumn("position", F.when(F.col("level") == "period", F.col("position")))
     return with_measures(out).select("level", "c_year_id", "c_period_id", "label",
                                      F.col("position").cast("int").alias("position"),
                                      "credit", "debit", "balance")
@@ -113,12 +101,7 @@ def calendar_subtotals(tables: ErpTables) -> DataFrame:
     per_day = cells(facts, [accounting_day("dateacct").alias("d")])
     dated = per_day.select(F.year("d").alias("year"), F.month("d").alias("month"),
                            F.dayofmonth("d").alias("day"), "credit", "debit", "postings")
-    levels = level_subtotals(dated, [("year", "year"), ("month", "month"), ("day", "day")],
-                             labels={}, include_all=False)
-    total = grand_total(per_day).select(F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
-                                        F.lit(None).cast("int").alias("day"), "credit", "debit", "postings",
-                                        F.lit("all").alias("level"))
-    out = levels.drop("label").unionByName(total)
+    out = level_subtotals(dated, [("year", "year"), ("month", "month"), ("day", "day")], labels={})
     return with_measures(out).select("level", "year", "month", "day", "credit", "debit", "balance")
 
 
@@ -149,21 +132,16 @@ def cross_totals_period_partner_group(tables: ErpTables) -> DataFrame:
         for bl, bk in partner_sets.items():
             sets.append(pk + bk)
             names[grouping_id_of(pk + bk, keys)] = (pl, bl)
-    rolled = cross_totals(joined, sets, keys)
+    rolled = cross_totals(with_empty_member(joined), sets, keys)
     period_level = F.lit(None).cast("string")
     partner_level = F.lit(None).cast("string")
     for gid, (pl, bl) in names.items():
         period_level = F.when(F.col("_gid") == gid, F.lit(pl)).otherwise(period_level)
         partner_level = F.when(F.col("_gid") == gid, F.lit(bl)).otherwise(partner_level)
     out = rolled.withColumn("period_level", period_level).withColumn("partner_level", partner_level)
+    # Unknown members (and the empty member that keeps the all-by-all row) drop out where grouped.
     out = out.where(((F.col("period_level") == "all") | F.col("c_year_id").isNotNull())
-                    & ((F.col("partner_level") == "all") | F.col("c_bp_group_id").isNotNull()))
-    # The all-by-all row must exist even without facts.
-    total = grand_total(per_cell).select(*[F.lit(None).cast("bigint").alias(k) for k in keys], "credit", "debit",
-                                         "postings", F.lit("all").alias("period_level"),
-                                         F.lit("all").alias("partner_level"))
-    out = out.where(~((F.col("period_level") == "all") & (F.col("partner_level") == "all"))).drop("_gid")
-    out = out.unionByName(total)
+                    & ((F.col("partner_level") == "all") | F.col("c_bp_group_id").isNotNull())).drop("_gid")
     return with_measures(out).select("period_level", "partner_level", *keys, "credit", "debit", "balance")
 
 

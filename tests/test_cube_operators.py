@@ -55,3 +55,9 @@ def test_dense_grid_is_the_full_product(spark):
     a = spark.createDataFrame([(1,), (2,), (3,)], "c long")
     b = spark.createDataFrame([(2024,), (2025,), (2025,)], "year int")
     assert dense_grid(a, b, "year").count() == 6
+
+
+def test_level_subtotals_keep_the_all_row_without_facts(spark):
+    per = cells(_facts(spark, []), ["g", "k"])
+    rows = level_subtotals(per, [("group", "g"), ("item", "k")], labels={"all": F.lit("All")}).collect()
+    assert [(r.level, r.label, r.credit) for r in rows] == [("all", "All", None)]
