@@ -25,32 +25,43 @@ def parent_edges(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
             .select("node_id", F.when(F.col("_pid").isNotNull(), F.col("_parent")).alias("parent_id")))
 
 
-def closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
+def closure(edges: DataFrame, checkpoint: bool = True, checkpoint_every: int = 4) -> DataFrame:
     """All ``(ancestor_id, node_id, distance)`` pairs, each node paired with itself at 0.
 
     Climbs one parent step per round with an equi-join of the current
     frontier against the edges; the loop runs once per tree level.  Each
-    frontier is checkpointed to the shared checkpoint folder, so the lineage
-    stays one round long and a lost executor recomputes one round only.  A
-    node that reaches itself lies on a cycle, which raises :class:`CycleError`
-    naming it.
+    round's frontier is cached and checked with a single aggregate (is it
+    empty, does a node reach itself); every ``checkpoint_every`` rounds and
+    at the end the data is checkpointed to the shared checkpoint folder, so
+    lineage stays a few rounds long and a lost executor recomputes little.
+    A node that reaches itself lies on a cycle, which raises
+    :class:`CycleError` naming it.
     """
     if checkpoint:
         ensure_context_checkpoint(edges.sparkSession)
     up = edges.where(F.col("parent_id").isNotNull()).select(
         F.col("node_id").alias("_child"), F.col("parent_id").alias("_parent"))
-    parts = [edges.select(F.col("node_id").alias("ancestor_id"), "node_id",
-                          F.lit(0).alias("distance"))]
+    parts = [edges.select(F.col("node_id").alias("ancestor_id"), "node_id", F.lit(0).alias("distance"))]
     frontier = up.select(F.col("_parent").alias("ancestor_id"), F.col("_child").alias("node_id"),
                          F.lit(1).alias("distance"))
+    cached = []
+    rounds = 0
     while True:
-        if checkpoint:
+        rounds += 1
+        if checkpoint and rounds % checkpoint_every == 0:
             frontier = frontier.checkpoint(eager=True)
-        if frontier.isEmpty():
+        else:
+            frontier = frontier.persist()
+            cached.append(frontier)
+        state = frontier.agg(F.count(F.lit(1)).alias("n"),
+                             F.min(F.when(F.col("ancestor_id") == F.col("node_id"), F.col("node_id"))).alias("loop")
+                             ).first()
+        if state["loop"] is not None:
+            for c in cached:
+                c.unpersist()
+            raise CycleError(f"tree has a cycle through node {state['loop']}")
+        if not state["n"]:
             break
-        looped = frontier.where(F.col("ancestor_id") == F.col("node_id")).select("node_id").take(1)
-        if looped:
-            raise CycleError(f"tree has a cycle through node {looped[0]['node_id']}")
         parts.append(frontier)
         frontier = (frontier.join(up, frontier["ancestor_id"] == up["_child"])
                     .select(F.col("_parent").alias("ancestor_id"), "node_id",
@@ -58,6 +69,10 @@ def closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    if checkpoint:
+        out = out.checkpoint(eager=True)
+        for c in cached:
+            c.unpersist()
     return out
 
 
