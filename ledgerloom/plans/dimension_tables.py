@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import document_label, id_text, member_label
 from ledgerloom.operators.facts import (
-    BANK_STATEMENT, DOCUMENT_TABLES, INVOICE, MOVEMENT, PAYMENT, SHIPMENT, posted_statuses,
+    DOCUMENT_TABLES, INVOICE, MOVEMENT, PAYMENT, SHIPMENT, posted_statuses,
 )
 from ledgerloom.operators.trees import sibling_order_paths
 from ledgerloom.plans.hierarchies import Tree, account_tree, cost_centre_tree
@@ -148,12 +148,6 @@ def movement_line_dimension(tables: ErpTables) -> DataFrame:
     return _line_dimension(tables, MOVEMENT, "m_movementline_id", "m_movement_id")
 
 
-def bank_statement_members(tables: ErpTables) -> DataFrame:
-    """Statements that carry postings (for slicing), with their line count."""
-    postings = ledger(tables, ["ad_table_id", "record_id"], where=F.col("ad_table_id") == BANK_STATEMENT)
-    return postings.groupBy(F.col("record_id").alias("c_bankstatement_id")).agg(F.count(F.lit(1)).alias("postings"))
-
-
 # --- trees -----------------------------------------------------------------------------------
 
 @erp_job

@@ -5,7 +5,6 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.schemas import CONTRACTS
@@ -85,15 +84,6 @@ def ledger(tables: ErpTables, columns: list[str] | None = None, where=None) -> D
     return df.distinct()
 
 
-def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A small fixed lookup as a DataFrame (reference codes, table names)."""
-    return spark.createDataFrame(rows, schema)
-
-
-def null_of(dtype: T.DataType):
-    return F.lit(None).cast(dtype)
-
-
 def erp_job(fn):
     """Make a job over :class:`ErpTables` callable as ``job(spark, folder, **options)``.
 
