@@ -85,22 +85,46 @@ def consecutive_runs(lines: DataFrame, document: Sequence[str], order: Sequence[
                      sums: Sequence[str]) -> DataFrame:
     """Group runs of consecutive rows with equal keys, in print order.
 
-    A new run starts where any key differs (NULL-safe) from the previous row;
-    the run number is the running count of starts.  Name and barcode come
-    from the run's last row.  One key can form several runs when rows of
-    other keys sort between them.
+    A new run starts where any key differs (NULL-safe) from the previous row
+    of the document; the run number counts the starts.  Name and barcode
+    come from the run's last row.  One key can form several runs when rows
+    of other keys sort between them.
+
+    The scan is distributed even when one document holds a large share of
+    the rows: lines are range-partitioned in print order into slices, runs
+    are numbered inside each slice, and a small per-slice summary (first and
+    last key, number of starts) carries the run count and the previous
+    row's key across slice boundaries.
     """
-    w = Window.partitionBy(*document).orderBy(*ascending(order))
+    document, keys = list(document), list(keys)
+    sort_cols = [*document, *order]
+    ranged = lines.repartitionByRange(*ascending(sort_cols)).withColumn("_slice", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
+    local = Window.partitionBy(*document, "_slice").orderBy(*ascending(order))
     same = F.lit(True)
     for k in keys:
-        same = same & F.col(k).eqNullSafe(F.lag(k).over(w))
-    seq = lines.withColumn("_seq", F.row_number().over(w))
-    flagged = seq.withColumn("_start", F.when(same & (F.col("_seq") > 1), 0).otherwise(1))
-    running = Window.partitionBy(*document).orderBy("_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = flagged.withColumn("_run", F.sum("_start").over(running))
+        same = same & F.col(k).eqNullSafe(F.lag(k).over(local))
+    seq = F.row_number().over(local)
+    rows = (ranged.withColumn("_seq", seq)
+            .withColumn("_start", F.when(same & (F.col("_seq") > 1), 0).otherwise(1)))
+    key_struct = F.struct(*[F.col(k) for k in keys])
+    summary = rows.groupBy(*document, "_slice").agg(
+        F.min_by(key_struct, "_seq").alias("_first_key"), F.max_by(key_struct, "_seq").alias("_last_key"),
+        F.sum("_start").alias("_starts"))
+    chain = Window.partitionBy(*document).orderBy("_slice")
+    before = chain.rowsBetween(Window.unboundedPreceding, -1)
+    summary = (summary.withColumn("_continues", F.lag("_last_key").over(chain).eqNullSafe(F.col("_first_key")))
+               .withColumn("_adjust", F.when(F.col("_continues"), -1).otherwise(0))
+               .withColumn("_offset", F.coalesce(F.sum(F.col("_starts") + F.col("_adjust")).over(before), F.lit(0)))
+               .select(*document, "_slice", "_adjust", "_offset"))
+    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = (rows.withColumn("_local_run", F.sum("_start").over(running))
+                .join(summary, [*document, "_slice"])
+                .withColumn("_run", F.col("_offset") + F.col("_local_run") + F.col("_adjust")))
+    order_key = F.struct(F.col("_slice"), F.col("_seq"))
     # Keys are equal (NULL-safe) within a run, so grouping by them keeps one group per run.
-    return (runs.groupBy(*document, "_run", *keys)
+    return (numbered.groupBy(*document, "_run", *keys)
             .agg(*[F.sum(c).alias(c) for c in sums],
-                 F.max_by(F.struct("productname", "ean"), "_seq").alias("_last"))
+                 F.max_by(F.struct("productname", "ean"), order_key).alias("_last"))
             .select(*document, (F.col("_run") * 10).cast("int").alias("position"), *keys, *sums,
                     F.col("_last.productname").alias("productname"), F.col("_last.ean").alias("ean")))

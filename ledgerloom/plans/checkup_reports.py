@@ -8,7 +8,7 @@ warehouse records of one partner and promised day are consolidated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import formatting as fmt
@@ -138,16 +138,16 @@ HEADER_COLUMNS = ["documentno", "poreference", "ad_org_id", "c_bpartner_id", "da
 def checkup_headers(tables: ErpTables) -> DataFrame:
     """One header per check-up record: its lowest order and that order's header fields.
 
-    The rows of the lowest order are found with a window over the record (the
-    same partitioning as the final aggregate, so one shuffle); each header
-    field is that order's lowest non-NULL value.
+    Two aggregations, both with map-side partial steps: header fields per
+    record and order (each the lowest non-NULL value), then per record the
+    fields of the lowest order.  No step holds a record's rows in one task.
     """
-    lines = tables.checkup_line.select(RECORD, "reportdocumenttype", "c_order_id", *HEADER_COLUMNS)
-    record = Window.partitionBy(RECORD)
-    lowest = (lines.withColumn("_first", F.min("c_order_id").over(record))
-              .withColumn("_type", F.max("reportdocumenttype").over(record)))
-    heads = (lowest.where(F.col("c_order_id") == F.col("_first")).groupBy(RECORD)
-             .agg(F.max("_type").alias("reportdocumenttype"), F.min("c_order_id").alias("c_order_id"),
-                  *[F.min(c).alias(c) for c in HEADER_COLUMNS]))
-    return heads.select(RECORD, "reportdocumenttype", "c_order_id", *HEADER_COLUMNS,
-                        status_stamp(F.col("docstatus")).alias("status_stamp"))
+    lines = tables.checkup_line
+    per_order = lines.groupBy(RECORD, "c_order_id").agg(
+        F.max("reportdocumenttype").alias("_type"), *[F.min(c).alias(c) for c in HEADER_COLUMNS])
+    heads = per_order.groupBy(RECORD).agg(
+        F.max("_type").alias("reportdocumenttype"),
+        F.min_by(F.struct("c_order_id", *HEADER_COLUMNS), "c_order_id").alias("_h"))
+    return heads.select(RECORD, "reportdocumenttype", F.col("_h.c_order_id").alias("c_order_id"),
+                        *[F.col(f"_h.{c}").alias(c) for c in HEADER_COLUMNS],
+                        status_stamp(F.col("_h.docstatus")).alias("status_stamp"))
