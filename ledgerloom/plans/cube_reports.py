@@ -24,9 +24,9 @@ from ledgerloom.operators.cube import (
 )
 from ledgerloom.operators.facts import PLACEHOLDER_ID, posted_statuses
 from ledgerloom.operators.trees import subtree_totals
-from ledgerloom.plans.accounting_facts import fact_view
+from ledgerloom.plans.fact_source import enriched, postings
 from ledgerloom.plans.hierarchies import Tree, account_tree, cost_centre_tree
-from ledgerloom.sources.tables import ErpTables, erp_job, ledger
+from ledgerloom.sources.tables import ErpTables, erp_job
 
 AMOUNTS = ["amtacctcr", "amtacctdr"]
 
@@ -51,9 +51,9 @@ def period_dimension_frame(tables: ErpTables) -> DataFrame:
 # --- level hierarchies ----------------------------------------------------------------
 
 @erp_job
-def partner_group_subtotals(tables: ErpTables) -> DataFrame:
+def partner_group_subtotals(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Credit, debit, balance per partner, per partner group and in total."""
-    facts = ledger(tables, ["c_bpartner_id", *AMOUNTS])
+    facts = postings(tables, ["c_bpartner_id", *AMOUNTS], store_root=store_root)
     per_partner = cells(facts, [_partner_key().alias("fact_partner")])
     dim = partner_dimension_frame(tables)
     joined = per_partner.join(dim, per_partner["fact_partner"] == dim["c_bpartner_id"], "left")
@@ -64,9 +64,9 @@ def partner_group_subtotals(tables: ErpTables) -> DataFrame:
 
 
 @erp_job
-def product_category_subtotals(tables: ErpTables) -> DataFrame:
+def product_category_subtotals(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Credit, debit, balance per product, per product category and in total."""
-    facts = ledger(tables, ["m_product_id", *AMOUNTS])
+    facts = postings(tables, ["m_product_id", *AMOUNTS], store_root=store_root)
     per_product = cells(facts, [F.col("m_product_id").alias("fact_product")])
     dim = tables.m_product.select("m_product_id", "m_product_category_id", "category_name",
                                   member_label(F.col("value"), " ", F.col("name")).alias("product_label"))
@@ -79,9 +79,9 @@ def product_category_subtotals(tables: ErpTables) -> DataFrame:
 
 
 @erp_job
-def fiscal_period_subtotals(tables: ErpTables) -> DataFrame:
+def fiscal_period_subtotals(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Credit, debit, balance per fiscal period, per fiscal year and in total."""
-    facts = ledger(tables, ["c_period_id", *AMOUNTS])
+    facts = postings(tables, ["c_period_id", *AMOUNTS], store_root=store_root)
     per_period = cells(facts, [F.col("c_period_id").alias("fact_period")])
     dim = period_dimension_frame(tables)
     joined = per_period.join(dim, per_period["fact_period"] == dim["c_period_id"], "left")
@@ -95,9 +95,9 @@ def fiscal_period_subtotals(tables: ErpTables) -> DataFrame:
 
 
 @erp_job
-def calendar_subtotals(tables: ErpTables) -> DataFrame:
+def calendar_subtotals(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Credit, debit, balance per accounting day, month, year and in total."""
-    facts = ledger(tables, ["dateacct", *AMOUNTS])
+    facts = postings(tables, ["dateacct", *AMOUNTS], store_root=store_root)
     per_day = cells(facts, [accounting_day("dateacct").alias("d")])
     dated = per_day.select(F.year("d").alias("year"), F.month("d").alias("month"),
                            F.dayofmonth("d").alias("day"), "credit", "debit", "postings")
@@ -106,9 +106,9 @@ def calendar_subtotals(tables: ErpTables) -> DataFrame:
 
 
 @erp_job
-def iso_week_totals(tables: ErpTables) -> DataFrame:
+def iso_week_totals(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Credit, debit, balance per calendar year and ISO week (weeks under calendar years)."""
-    facts = ledger(tables, ["dateacct", *AMOUNTS])
+    facts = postings(tables, ["dateacct", *AMOUNTS], store_root=store_root)
     per_day = cells(facts, [accounting_day("dateacct").alias("d")])
     out = per_day.groupBy(F.year("d").alias("year"), F.weekofyear("d").alias("week")).agg(
         F.count(F.lit(1)).cast("int").alias("days"), F.sum("credit").alias("credit"), F.sum("debit").alias("debit"))
@@ -116,9 +116,9 @@ def iso_week_totals(tables: ErpTables) -> DataFrame:
 
 
 @erp_job
-def cross_totals_period_partner_group(tables: ErpTables) -> DataFrame:
+def cross_totals_period_partner_group(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Totals for fiscal level (all, year, period) crossed with partner level (all, group)."""
-    facts = ledger(tables, ["c_period_id", "c_bpartner_id", *AMOUNTS])
+    facts = postings(tables, ["c_period_id", "c_bpartner_id", *AMOUNTS], store_root=store_root)
     per_cell = cells(facts, [F.col("c_period_id").alias("fact_period"), _partner_key().alias("fact_partner")])
     periods = tables.c_period.select("c_period_id", "c_year_id")
     partners = tables.c_bpartner.select(F.col("c_bpartner_id").alias("_bp"), "c_bp_group_id")
@@ -148,12 +148,10 @@ def cross_totals_period_partner_group(tables: ErpTables) -> DataFrame:
 # --- pivots and dense cells -------------------------------------------------------------
 
 @erp_job
-def pivot_account_by_month(tables: ErpTables, year: int = 2025) -> DataFrame:
+def pivot_account_by_month(tables: ErpTables, store_root: str | None = None, year: int = 2025) -> DataFrame:
     """Balance per posting account with the months of one year as columns."""
-    start, end = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
-    in_year = (F.col("dateacct") >= F.lit(start).cast("timestamp_ntz")) & \
-              (F.col("dateacct") < F.lit(end).cast("timestamp_ntz"))
-    facts = ledger(tables, ["account_id", "dateacct", *AMOUNTS], where=in_year)
+    facts = postings(tables, ["account_id", "dateacct", *AMOUNTS], store_root=store_root,
+                     days=(dt.date(year, 1, 1), dt.date(year + 1, 1, 1)))
     per_month = cells(facts, ["account_id", F.month("dateacct").alias("month")], count=False)
     names = [f"m{m:02d}" for m in range(1, 13)]
     pivoted = pivot_table(per_month, ["account_id"], "month", list(range(1, 13)),
@@ -165,9 +163,9 @@ def pivot_account_by_month(tables: ErpTables, year: int = 2025) -> DataFrame:
 
 
 @erp_job
-def dense_cells_category_year(tables: ErpTables, non_empty: bool = False) -> DataFrame:
+def dense_cells_category_year(tables: ErpTables, store_root: str | None = None, non_empty: bool = False) -> DataFrame:
     """Every product category crossed with every posting year; NULL measures where empty."""
-    facts = ledger(tables, ["m_product_id", "dateacct", *AMOUNTS])
+    facts = postings(tables, ["m_product_id", "dateacct", *AMOUNTS], store_root=store_root)
     per_cell = cells(facts, ["m_product_id", F.year("dateacct").alias("year")])
     products = tables.m_product.select(F.col("m_product_id").alias("_p"), "m_product_category_id")
     per_category = reaggregate(per_cell.join(products, per_cell["m_product_id"] == products["_p"]),
@@ -183,9 +181,9 @@ def dense_cells_category_year(tables: ErpTables, non_empty: bool = False) -> Dat
 
 
 @erp_job
-def unknown_product_totals(tables: ErpTables) -> DataFrame:
+def unknown_product_totals(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Totals per product plus one explicit unknown member, adding up to the grand total."""
-    facts = ledger(tables, ["m_product_id", *AMOUNTS])
+    facts = postings(tables, ["m_product_id", *AMOUNTS], store_root=store_root)
     per_product = cells(facts, ["m_product_id"])
     known = tables.m_product.select(F.col("m_product_id").alias("_p"), F.lit(True).alias("_known"))
     joined = per_product.join(known, per_product["m_product_id"] == known["_p"], "left")
@@ -199,9 +197,9 @@ def unknown_product_totals(tables: ErpTables) -> DataFrame:
 # --- open items and slices ----------------------------------------------------------------
 
 @erp_job
-def open_items_by_invoice(tables: ErpTables) -> DataFrame:
+def open_items_by_invoice(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Balance per invoice over enriched facts, blank where exactly zero."""
-    facts = fact_view(tables).select("c_invoice_id", *AMOUNTS)
+    facts = enriched(tables, ["c_invoice_id", *AMOUNTS], store_root)
     per_invoice = cells(facts, ["c_invoice_id"], count=False)
     invoices = tables.c_invoice.select(F.col("c_invoice_id").alias("_i"),
                                        document_label(F.col("documentno"), F.col("dateacct")).alias("label"))
@@ -211,9 +209,9 @@ def open_items_by_invoice(tables: ErpTables) -> DataFrame:
 
 
 @erp_job
-def open_items_by_partner(tables: ErpTables) -> DataFrame:
+def open_items_by_partner(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Partners whose postings do not net to zero."""
-    facts = ledger(tables, ["c_bpartner_id", *AMOUNTS])
+    facts = postings(tables, ["c_bpartner_id", *AMOUNTS], store_root=store_root)
     per_partner = cells(facts, [_partner_key().alias("c_bpartner_id")], count=False)
     partners = tables.c_bpartner.select(F.col("c_bpartner_id").alias("_bp"),
                                         member_label(F.col("name"), "_", F.col("value")).alias("label"))
@@ -224,7 +222,7 @@ def open_items_by_partner(tables: ErpTables) -> DataFrame:
 
 
 @erp_job
-def slice_account_subtree_by_fiscal_year(tables: ErpTables, account_value: str = "1",
+def slice_account_subtree_by_fiscal_year(tables: ErpTables, store_root: str | None = None, account_value: str = "1",
                                          chart_id: int = 1000021, tree: Tree | None = None) -> DataFrame:
     """Facts on one account subtree, totalled per fiscal year."""
     tree = tree or account_tree(tables)
@@ -232,7 +230,7 @@ def slice_account_subtree_by_fiscal_year(tables: ErpTables, account_value: str =
         F.col("node_id").alias("_root"))
     members = (tree.closure.join(roots, tree.closure["ancestor_id"] == roots["_root"], "left_semi")
                .select(F.col("node_id").alias("_member")).distinct())
-    facts = ledger(tables, ["account_id", "c_period_id", *AMOUNTS])
+    facts = postings(tables, ["account_id", "c_period_id", *AMOUNTS], store_root=store_root)
     per_cell = cells(facts, ["account_id", "c_period_id"], count=False)
     sliced = per_cell.join(members, per_cell["account_id"] == members["_member"], "left_semi")
     periods = tables.c_period.select(F.col("c_period_id").alias("_per"), "c_year_id", "fiscalyear")
@@ -244,9 +242,9 @@ def slice_account_subtree_by_fiscal_year(tables: ErpTables, account_value: str =
 # --- one-level members over enriched or raw facts -----------------------------------------
 
 @erp_job
-def document_type_totals(tables: ErpTables) -> DataFrame:
+def document_type_totals(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Posting count, distinct documents and measures per document type."""
-    facts = ledger(tables, ["ad_table_id", "record_id", *AMOUNTS])
+    facts = postings(tables, ["ad_table_id", "record_id", *AMOUNTS], store_root=store_root)
     per_doc = cells(facts, ["ad_table_id", "record_id"])
     out = per_doc.groupBy("ad_table_id").agg(F.sum("postings").alias("postings"),
                                              F.count(F.lit(1)).alias("documents"),
@@ -256,9 +254,9 @@ def document_type_totals(tables: ErpTables) -> DataFrame:
 
 
 @erp_job
-def status_totals(tables: ErpTables) -> DataFrame:
+def status_totals(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Measures per posted document status, keyed by the enriched status key."""
-    facts = fact_view(tables).select("status_key", *AMOUNTS)
+    facts = enriched(tables, ["status_key", *AMOUNTS], store_root)
     per_status = cells(facts, ["status_key"], count=False)
     statuses = posted_statuses(tables.ad_ref_list)
     out = per_status.join(statuses, "status_key")
@@ -268,9 +266,10 @@ def status_totals(tables: ErpTables) -> DataFrame:
 
 
 @erp_job
-def allocation_totals(tables: ErpTables) -> DataFrame:
+def allocation_totals(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Measures per allocation line and per allocation header (two plain levels)."""
-    facts = fact_view(tables).where(F.col("c_allocationline_id").isNotNull()).select("c_allocationline_id", *AMOUNTS)
+    facts = enriched(tables, ["c_allocationline_id", *AMOUNTS], store_root).where(
+        F.col("c_allocationline_id").isNotNull())
     per_line = cells(facts, [F.col("c_allocationline_id").alias("_line")])
     lines = tables.c_allocationline.select("c_allocationline_id", "c_allocationhdr_id")
     joined = per_line.join(lines, per_line["_line"] == lines["c_allocationline_id"])
@@ -282,10 +281,10 @@ def allocation_totals(tables: ErpTables) -> DataFrame:
 
 
 @erp_job
-def bank_line_totals(tables: ErpTables) -> DataFrame:
+def bank_line_totals(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Measures per bank statement line and per statement."""
-    facts = fact_view(tables).where(F.col("c_bankstatementline_id").isNotNull()).select(
-        "c_bankstatementline_id", *AMOUNTS)
+    facts = enriched(tables, ["c_bankstatementline_id", *AMOUNTS], store_root).where(
+        F.col("c_bankstatementline_id").isNotNull())
     per_line = cells(facts, [F.col("c_bankstatementline_id").alias("_line")])
     lines = tables.c_bankstatementline.select("c_bankstatementline_id", "c_bankstatement_id", "line")
     joined = per_line.join(lines, per_line["_line"] == lines["c_bankstatementline_id"])
@@ -297,9 +296,9 @@ def bank_line_totals(tables: ErpTables) -> DataFrame:
 
 
 @erp_job
-def balance_by_account_partner_group_year(tables: ErpTables) -> DataFrame:
+def balance_by_account_partner_group_year(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Cells at a mix of levels: posting account x partner group x calendar year."""
-    facts = ledger(tables, ["account_id", "c_bpartner_id", "dateacct", *AMOUNTS])
+    facts = postings(tables, ["account_id", "c_bpartner_id", "dateacct", *AMOUNTS], store_root=store_root)
     per_cell = cells(facts, ["account_id", _partner_key().alias("fact_partner"),
                              F.year("dateacct").alias("year")], count=False)
     partners = tables.c_bpartner.select(F.col("c_bpartner_id").alias("_bp"), "c_bp_group_id")
@@ -311,9 +310,9 @@ def balance_by_account_partner_group_year(tables: ErpTables) -> DataFrame:
 
 
 @erp_job
-def trial_balance_check(tables: ErpTables) -> DataFrame:
+def trial_balance_check(tables: ErpTables, store_root: str | None = None) -> DataFrame:
     """Total debit and credit per accounting schema and calendar year, and their difference."""
-    facts = ledger(tables, ["c_acctschema_id", "dateacct", *AMOUNTS])
+    facts = postings(tables, ["c_acctschema_id", "dateacct", *AMOUNTS], store_root=store_root)
     out = cells(facts, ["c_acctschema_id", F.year("dateacct").alias("year")])
     return out.select("c_acctschema_id", F.col("year").cast("int").alias("year"),
                       F.col("postings").cast("bigint").alias("postings"),
@@ -324,10 +323,10 @@ def trial_balance_check(tables: ErpTables) -> DataFrame:
 # --- tree roll-ups -------------------------------------------------------------------------
 
 @erp_job
-def account_tree_balance_by_year(tables: ErpTables, tree: Tree | None = None) -> DataFrame:
+def account_tree_balance_by_year(tables: ErpTables, store_root: str | None = None, tree: Tree | None = None) -> DataFrame:
     """Credit, debit, balance per calendar year at every account node, subtree included."""
     tree = tree or account_tree(tables)
-    facts = ledger(tables, ["account_id", "dateacct", *AMOUNTS])
+    facts = postings(tables, ["account_id", "dateacct", *AMOUNTS], store_root=store_root)
     per_cell = cells(facts, ["account_id", F.year("dateacct").alias("year")], count=False)
     totals = subtree_totals(per_cell, tree.closure, "account_id", ["year"], ["credit", "debit"])
     out = totals.join(tree.nodes.select(F.col("node_id").alias("ancestor_id"), "label"), "ancestor_id")
@@ -337,11 +336,11 @@ def account_tree_balance_by_year(tables: ErpTables, tree: Tree | None = None) ->
 
 
 @erp_job
-def account_tree_by_fiscal_year_pivot(tables: ErpTables, years=range(2020, 2028),
+def account_tree_by_fiscal_year_pivot(tables: ErpTables, store_root: str | None = None, years=range(2020, 2028),
                                       tree: Tree | None = None) -> DataFrame:
     """Account tree nodes as rows, fiscal years as columns, each cell the subtree's balance."""
     tree = tree or account_tree(tables)
-    facts = ledger(tables, ["account_id", "c_period_id", *AMOUNTS])
+    facts = postings(tables, ["account_id", "c_period_id", *AMOUNTS], store_root=store_root)
     per_cell = cells(facts, ["account_id", "c_period_id"], count=False)
     periods = tables.c_period.select(F.col("c_period_id").alias("_per"), "fiscalyear")
     per_year = reaggregate(per_cell.join(periods, per_cell["c_period_id"] == periods["_per"]),
@@ -356,10 +355,10 @@ def account_tree_by_fiscal_year_pivot(tables: ErpTables, years=range(2020, 2028)
 
 
 @erp_job
-def cost_centre_tree_balance(tables: ErpTables, tree: Tree | None = None) -> DataFrame:
+def cost_centre_tree_balance(tables: ErpTables, store_root: str | None = None, tree: Tree | None = None) -> DataFrame:
     """Credit, debit, balance at every cost centre node, including all centres below it."""
     tree = tree or cost_centre_tree(tables)
-    facts = ledger(tables, ["c_activity_id", *AMOUNTS])
+    facts = postings(tables, ["c_activity_id", *AMOUNTS], store_root=store_root)
     per_centre = cells(facts.where(F.col("c_activity_id").isNotNull()), ["c_activity_id"], count=False)
     totals = subtree_totals(per_centre, tree.closure, "c_activity_id", [], ["credit", "debit"])
     out = totals.join(tree.nodes.select(F.col("node_id").alias("ancestor_id"), "label"), "ancestor_id")
