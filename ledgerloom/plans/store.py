@@ -145,20 +145,22 @@ class FactStore:
         return months
 
     def _drop_months(self, emptied: list) -> None:
-        """Months with no rows left are removed through a static partition overwrite."""
-        name = f"facts_{uuid.uuid4().hex[:8]}"
+        """Remove months with no rows left through a static partition overwrite of nothing.
+
+        The overwrite goes through a temporary view over the fact folder, so
+        no catalog (metastore) entry is created.
+        """
+        view = f"facts_{uuid.uuid4().hex[:8]}"
         schema = self.facts().schema
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "acct_month")
-        self.spark.sql(f"CREATE TABLE {name} ({cols}, acct_month int) USING parquet "
-                       f"PARTITIONED BY (acct_month) LOCATION '{self.facts_path}'")
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} USING parquet OPTIONS (path '{self.facts_path}')")
         try:
             nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                                 for f in schema.fields if f.name != "acct_month")
             for m in emptied:
-                self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (acct_month={int(m)}) "
+                self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION (acct_month={int(m)}) "
                                f"SELECT {nothing} WHERE false")
         finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.dropTempView(view)
 
     def apply_state_changes(self, changes: DataFrame) -> None:
         """Set ``status`` of the postings in ``changes`` (``fact_acct_id``, ``status``)."""
