@@ -82,6 +82,11 @@ class FactStore:
         laid_out(facts, "acct_month", "account_id").write.mode("append").partitionBy("acct_month") \
             .parquet(self.facts_path)
 
+    def append_state(self, state: DataFrame) -> None:
+        """Add load-state rows of postings that have none yet."""
+        laid_out(state.select("fact_acct_id", "status", state_block().alias("id_block")), "id_block",
+                 "fact_acct_id").write.mode("append").partitionBy("id_block").parquet(self.state_path)
+
     def compact_months(self, months: list | None = None) -> None:
         """Rewrite months (all when None) into balanced, account-sorted files.
 

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.calendar import accounting_day, month_key
 from ledgerloom.operators.dates import link_dates, posting_days
 from ledgerloom.plans.accounting_facts import fact_view, write_dates_for
-from ledgerloom.plans.store import FactStore, laid_out, state_block
+from ledgerloom.plans.store import FactStore
 from ledgerloom.schemas import FACT_ACCT
 from ledgerloom.sources.tables import ErpTables, conform
 
@@ -51,10 +51,8 @@ def load_new_postings(tables: ErpTables, store: FactStore, arrived: DataFrame) -
             view = (fact_view(tables, new).withColumn("accountingfactsstatus", F.lit("U"))
                     .withColumn("datedimension_id", F.lit(None).cast("bigint")))
             facts = link_dates(view, store.dates())
-            laid_out(facts, "acct_month", "account_id").write.mode("append").partitionBy("acct_month") \
-                .parquet(store.facts_path)
-            laid_out(new.select("fact_acct_id", F.lit("U").alias("status"), state_block().alias("id_block")),
-                     "id_block", "fact_acct_id").write.mode("append").partitionBy("id_block").parquet(store.state_path)
+            store.append_facts(facts)
+            store.append_state(new.select("fact_acct_id", F.lit("U").alias("status")))
             return count
         finally:
             new.unpersist()

@@ -68,3 +68,18 @@ def test_stream_loads_each_posting_once_across_restarts(spark, tiny):
     start_fact_stream(spark, tables, arrivals, store, checkpoint).awaitTermination()
     assert 0 < first < store.facts().count()
     assert rows_of_spark(store.facts().select(*FACT_OUTPUT_COLUMNS)) == rows_of_spark(accounting_facts(tables))
+
+
+def test_compaction_keeps_rows_and_merges_files(spark, tiny):
+    tables = ErpTables(spark, tiny)
+    store = FactStore(spark, new_work_dir(spark, "compact-test"))
+    facts = accounting_facts(tables)
+    expected = rows_of_spark(facts)
+    from ledgerloom.plans import maintenance as mt
+    mt.start_empty(tables, store)
+    for _ in range(3):
+        mt.refresh(tables, store, batch_size=900)
+    before = len(store.facts().inputFiles())
+    store.compact_months()
+    assert rows_of_spark(store.facts().select(*FACT_OUTPUT_COLUMNS)) == expected
+    assert len(store.facts().inputFiles()) <= before
