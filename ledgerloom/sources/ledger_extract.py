@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import FACT_ACCT
+from ledgerloom.session import new_work_dir
 from ledgerloom.sources.tables import ErpTables, conform, erp_job
 
 REQUIRED_VALUES = ["fact_acct_id", "account_id", "ad_table_id", "record_id", "dateacct"]
@@ -39,8 +40,10 @@ def conform_ledger(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @erp_job
 def conform_ledger_extract(tables: ErpTables, quarantine_path: str | None = None) -> DataFrame:
-    """Conformed, de-duplicated postings; invalid rows are written to ``quarantine_path`` when given."""
+    """Conformed, de-duplicated postings; invalid rows are written to a quarantine folder.
+
+    ``quarantine_path`` defaults to a fresh folder under the checkpoint folder.
+    """
     postings, quarantine = conform_ledger(tables.raw("fact_acct"))
-    if quarantine_path:
-        quarantine.write.mode("overwrite").parquet(quarantine_path)
+    quarantine.write.mode("overwrite").parquet(quarantine_path or new_work_dir(tables.spark, "quarantine"))
     return postings

@@ -83,3 +83,20 @@ def test_compaction_keeps_rows_and_merges_files(spark, tiny):
     store.compact_months()
     assert rows_of_spark(store.facts().select(*FACT_OUTPUT_COLUMNS)) == expected
     assert len(store.facts().inputFiles()) <= before
+
+
+def test_date_keys_of_existing_days_never_change(spark, tiny):
+    from ledgerloom.plans.accounting_facts import build_date_dimension
+    root = new_work_dir(spark, "dates-test")
+    tables = ErpTables(spark, tiny)
+    early = tables.fact_acct.where(F.col("dateacct") < F.lit(dt.datetime(2023, 1, 1)).cast("timestamp_ntz"))
+    from ledgerloom.operators.dates import posting_days
+    from ledgerloom.plans.accounting_facts import write_dates_for
+    store = FactStore(spark, root)
+    write_dates_for(store, posting_days(early.select("dateacct")))
+    first = {r.date: r.datedimension_id for r in store.dates().collect()}
+    full = {r.date: r.datedimension_id for r in build_date_dimension(spark, tiny, store_root=root).collect()}
+    assert all(full[d] == k for d, k in first.items())
+    new_keys = sorted((d, k) for d, k in full.items() if d not in first)
+    assert [k for _, k in new_keys] == list(range(max(first.values()) + 1, max(first.values()) + 1 + len(new_keys)))
+    assert min(first.values()) == 1_000_000
