@@ -182,6 +182,32 @@ class Cube:
         names = names or [f"{col_name}_{m}" for m in members]
         return pivot_table(base, row_cols, key, members, F.col("balance"), names, total=total)
 
+    def members(self, name: str, level: str) -> DataFrame:
+        """The distinct key paths of one level (its members), with or without facts."""
+        h = self.hierarchies[name]
+        keys = self._level_columns(h, level)[0]
+        if h.closure is not None:
+            return h.members.select(F.col(h.member_key).alias(keys[0])).distinct()
+        cols = [F.col(lv.key).alias(f"{name}_{lv.name}") for lv in h.levels]
+        return h.members.select(*cols).select(*keys).distinct()
+
+    def dense(self, a: tuple[str, str], b: tuple[str, str], non_empty: bool = False) -> DataFrame:
+        """Every member of level ``a`` crossed with every member of level ``b``.
+
+        Cells without facts keep NULL measures and 0 postings; ``non_empty``
+        drops them.  The second level's members (a bounded member list) are
+        spread next to each member of the first without a join.
+        """
+        left, right = self.members(*a), self.members(*b)
+        right_keys = right.columns
+        grid = left.withColumn("_b", F.explode(right.agg(F.collect_set(F.struct(*right_keys))).scalar()))
+        grid = grid.select(*left.columns, *[F.col(f"_b.{k}").alias(k) for k in right_keys])
+        filled = self.cells({a[0]: a[1], b[0]: b[1]}, open_balance=False)
+        out = grid.join(filled.select(*left.columns, *right_keys, "postings", "credit", "debit", "balance"),
+                        [*left.columns, *right_keys], "left")
+        out = out.withColumn("postings", F.coalesce("postings", F.lit(0)).cast("bigint"))
+        return out.where(F.col("postings") > 0) if non_empty else out
+
     def slice(self, name: str, level: str, keys: list) -> Cube:
         """The cube restricted to facts under the given members (subtrees included)."""
         h = self.hierarchies[name]

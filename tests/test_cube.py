@@ -65,3 +65,19 @@ def test_tree_subtotals_count_each_fact_once_in_all(cube):
     assert total["credit"] == facts
     with pytest.raises(ValueError):
         cube.cross({"cost_centre": ["all", "node"]})
+
+
+def test_dense_cells_equal_the_dense_report(spark, sf001, cube):
+    got = cube.dense(("product", "category"), ("date", "year"))
+    want = cr.dense_cells_category_year(spark, sf001)
+    assert _rows(got, ["product_category", "date_year", "postings", "balance"]) == \
+        _rows(want, ["m_product_category_id", "year", "postings", "balance"])
+
+
+def test_command_line_lists_and_runs_jobs(spark, tiny, tmp_path, capsys):
+    from ledgerloom.__main__ import main
+    assert main(["--list"]) == 0
+    assert "partner_group_subtotals" in capsys.readouterr().out.split()
+    out = str(tmp_path / "out")
+    assert main(["trial_balance_check", tiny, out, "--format", "json"]) == 0
+    assert spark.read.json(out).count() > 0
