@@ -14,13 +14,22 @@ from ledgerloom.session import new_work_dir
 from ledgerloom.sources.tables import ErpTables, erp_job, ledger
 
 
-def fact_view(tables: ErpTables, postings: DataFrame | None = None) -> DataFrame:
+# Ledger columns that decoding, defaults, status keys and enrichment read.
+KEY_SOURCE_COLUMNS = ["ad_table_id", "record_id", "line_id", "subline_id", "c_bpartner_id", "docstatus", "dateacct"]
+
+
+def fact_view(tables: ErpTables, postings: DataFrame | None = None,
+              ledger_columns: list[str] | None = None) -> DataFrame:
     """Fact rows of distinct postings (all of the ledger unless ``postings`` is given).
 
     The result is lazy and not yet date-keyed; ``postings`` must hold one row
-    per ``fact_acct_id`` with the ledger's columns.
+    per ``fact_acct_id`` with the ledger's columns.  ``ledger_columns`` limits
+    the ledger columns carried (the key sources are always kept), so that
+    de-duplication shuffles only what a report needs.
     """
-    postings = ledger(tables) if postings is None else postings
+    if postings is None:
+        cols = None if ledger_columns is None else list(dict.fromkeys([*KEY_SOURCE_COLUMNS, *ledger_columns]))
+        postings = ledger(tables, cols)
     statuses = posted_statuses(tables.ad_ref_list)
     lookup = enrichment_lookup(tables.c_allocationline, tables.m_matchinv, tables.c_invoice,
                                statuses, tables.c_bankstatementline)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.accounting_facts import fact_view
 from ledgerloom.plans.store import FactStore
+from ledgerloom.schemas import FACT_ACCT
 from ledgerloom.sources.tables import ErpTables, ledger
 
 
@@ -47,5 +48,6 @@ def postings(tables: ErpTables, columns: list[str], where: Column | None = None,
 def enriched(tables: ErpTables, columns: list[str], store_root: str | None = None) -> DataFrame:
     """Enriched fact columns (decoded, defaulted and enriched keys, status key)."""
     if store_root is None:
-        return fact_view(tables).select(*columns)
+        ledger_names = {f.name for f in FACT_ACCT.fields}
+        return fact_view(tables, ledger_columns=[c for c in columns if c in ledger_names]).select(*columns)
     return FactStore(tables.spark, store_root).facts().select(*columns)
