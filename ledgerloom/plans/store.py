@@ -69,8 +69,9 @@ class FactStore:
     def dates(self) -> DataFrame | None:
         return self.spark.read.parquet(self.dates_path) if path_exists(self.spark, self.dates_path) else None
 
-    def state(self) -> DataFrame:
-        return self.spark.read.parquet(self.state_path).select("fact_acct_id", "status")
+    def state(self, with_block: bool = False) -> DataFrame:
+        cols = ["fact_acct_id", "status"] + (["id_block"] if with_block else [])
+        return self.spark.read.parquet(self.state_path).select(*cols)
 
     # -- whole writes --------------------------------------------------------
     def write_facts(self, facts: DataFrame) -> None:

@@ -100,3 +100,15 @@ def test_date_keys_of_existing_days_never_change(spark, tiny):
     new_keys = sorted((d, k) for d, k in full.items() if d not in first)
     assert [k for _, k in new_keys] == list(range(max(first.values()) + 1, max(first.values()) + 1 + len(new_keys)))
     assert min(first.values()) == 1_000_000
+
+
+def test_lowest_ids_across_blocks_match_a_plain_sort(spark):
+    import random
+    from ledgerloom.plans.maintenance import lowest
+    from ledgerloom.plans.store import STATE_BLOCK
+    rnd = random.Random(3)
+    ids = sorted({rnd.randrange(0, 6 * STATE_BLOCK) for _ in range(3000)})
+    df = spark.createDataFrame([(i,) for i in rnd.sample(ids, len(ids))], "fact_acct_id long")
+    for n in (1, 17, 700, 2999, 5000):
+        got = [r.fact_acct_id for r in lowest(df, n).collect()]
+        assert sorted(got) == ids[:n]
