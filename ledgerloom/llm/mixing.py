@@ -72,6 +72,25 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
                     "draws"))
 
 
+def draw_mix(docs: DataFrame) -> DataFrame:
+    """The mixed corpus: a row for each time a document is drawn, dealt to its shard and shuffled there.
+
+    All columns stay.  A document taken in part keeps its leading words, joined
+    by blanks, and ``n_chars``, if there, follows the text.  Rows that repeat a
+    doc_id share one draw.
+    """
+    drawn = (mix_documents(docs).groupBy("doc_id").agg(F.max_by(F.struct("draws", "size"), "taken").alias("m"))
+             .select(F.col("doc_id").alias("drawn_id"), "m.size", F.explode("m.draws").alias("draw")))
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    text = F.when(F.col("draw.words") >= F.col("size"), F.col("text")).otherwise(
+        F.array_join(F.slice(words, F.lit(1), F.col("draw.words").cast("int")), " "))
+    columns = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in docs.columns else {})
+    mixed = docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id")))
+    return (mixed.select("draw", *(columns.get(c, F.col(c)).alias(c) for c in docs.columns))
+            .repartition("draw.shard").sortWithinPartitions("draw.shard", "draw.position", "doc_id")
+            .select(*docs.columns))
+
+
 def source_targets(sized: DataFrame, weights: tuple[float, ...], share: float, most_repeats: float,
                    block_words: int) -> DataFrame:
     """One row per source with its target in words: weights filled up to the cap, the excess shared again.

@@ -287,6 +287,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, toxicity double")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, most: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose toxicity is below ``most``."""
+
+    def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame[model.score(frame["text"].tolist()) < most]
+
+    return docs.mapInPandas(keep, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document after disguised words are restored."""
     docs = read_table(spark, folder, "documents")
