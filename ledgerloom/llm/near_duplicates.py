@@ -121,9 +121,11 @@ def candidate_links(sketches: DataFrame, trees: int = TREES, node_documents: int
     """
     cells, crowded, depth = None, None, 2
     while True:
-        nodes = reached_nodes(sketches, depth, trees)
-        if crowded is not None:
-            nodes = nodes.join(crowded.selectExpr("node AS parent"), "parent", "left_semi")
+        if crowded is None:
+            nodes = reached_nodes(sketches, depth, trees)
+        else:  # only documents of crowded nodes go deeper
+            inside = nodes.join(crowded, "node", "left_semi").select("doc_id").distinct()
+            nodes = reached_nodes(sketches.join(inside, "doc_id", "left_semi"), depth, trees).join(crowded.selectExpr("node AS parent"), "parent", "left_semi")
         nodes = staged(nodes.select("node", "doc_id").distinct(), "nodes")
         sizes = staged(nodes.groupBy("node").count().where("count > 1"), "node-sizes")
         small = nodes.join(sizes.where(F.col("count") <= node_documents), "node").select("node", "doc_id")
