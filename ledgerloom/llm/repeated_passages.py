@@ -123,6 +123,11 @@ def factor_rows(doc: np.ndarray, start: np.ndarray, source: np.ndarray, anchor:
                          "hashes": None, "source_id": sd[begin], "source_start": ss[begin].astype(np.int32)})
 
 
+def with_id(docs: DataFrame) -> DataFrame:
+    """The rows that have a doc_id; every join starts from these, so texts are shuffled once and used again."""
+    return docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+
+
 def find_factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Passages of at least ``window`` words that also start earlier in the corpus.
 
@@ -131,7 +136,7 @@ def find_factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     doc_id, or an earlier start in the same document; copies may overlap.
     Rows that repeat a doc_id count as one document.
     """
-    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    known = with_id(docs)
 
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -208,8 +213,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
                                     "n_words": words, "n_removed": removed})
 
     factors = find_factors(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias("factors"))
-    return docs.select("doc_id", "text").join(factors, "doc_id", "left").mapInPandas(
-        cut, "doc_id long, kept_text string, n_words long, n_removed long")
+    nothing = F.lit(None).cast(factors.schema["factors"].dataType)
+    whole = docs.select("doc_id", "text").where("doc_id IS NULL").withColumn("factors", nothing)
+    schema = "doc_id long, kept_text string, n_words long, n_removed long"
+    return with_id(docs).join(factors, "doc_id", "left").mapInPandas(cut, schema).unionByName(whole.mapInPandas(cut, schema))
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
