@@ -89,8 +89,8 @@ def fingerprint_edits(docs: DataFrame, k: int = KEPT) -> DataFrame:
     row without doc_id has no neighbour: its last third is only removed.
     Where a doc_id repeats, its longest text is the neighbour.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("sketch", sketch(F.col("text"), k=k))
+    every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("sketch", sketch(F.col("text"), k=k))
+    texts = every.where("doc_id IS NOT NULL")  # both joins start here, so texts are shuffled once
     third = F.floor(F.char_length("text") / 3).cast("int")
     lengths = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.max(F.floor(F.coalesce(F.char_length("text"), F.lit(0)) / 3)).cast("int").alias("most"))
@@ -106,7 +106,8 @@ def fingerprint_edits(docs: DataFrame, k: int = KEPT) -> DataFrame:
                                               .alias("s")).select("doc_id", "s.*")
     edited = F.concat(F.expr("substring(text, 1, char_length(text) - CAST(floor(char_length(text) / 3) AS int))"),
                       F.coalesce(F.col("start").substr(F.lit(1), third), F.lit("")))
-    both = texts.join(starts, "doc_id", "left").withColumn("edited", edited).withColumn(
+    alone = every.where("doc_id IS NULL")
+    both = texts.join(starts, "doc_id", "left").unionByName(alone, allowMissingColumns=True).withColumn("edited", edited).withColumn(
         "edited_sketch", sketch(F.col("edited"), k=k))
     return both.select(
         "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
