@@ -22,7 +22,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_REPEATS = 2.0
 BLOCK_WORDS = 1 << 18
-SHARD_BLOCKS = 64
+SHARD_BLOCKS = 16
 SEED = 20_240_229
 
 
