@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import accounting_day
+from ledgerloom.session import ensure_context_checkpoint
 
 RECORD = "c_order_mfgwarehouse_report_id"
 GOODS = "G"
@@ -99,6 +100,7 @@ def consecutive_runs(lines: DataFrame, document: Sequence[str], order: Sequence[
     document, keys = list(document), list(keys)
     sort_cols = [*document, *order]
     ranged = lines.repartitionByRange(*ascending(sort_cols)).withColumn("_slice", F.spark_partition_id())
+    ensure_context_checkpoint(lines.sparkSession)
     ranged = ranged.checkpoint(eager=True)
     local = Window.partitionBy(*document, "_slice").orderBy(*ascending(order))
     same = F.lit(True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import document_label, id_text, member_label
 from ledgerloom.operators.facts import (
-    DOCUMENT_TABLES, INVOICE, MOVEMENT, PAYMENT, SHIPMENT, posted_statuses,
+    DOCUMENT_TABLES, INVOICE, MOVEMENT, PAYMENT, PLACEHOLDER_ID, SHIPMENT, posted_statuses,
 )
 from ledgerloom.operators.trees import sibling_order_paths
 from ledgerloom.plans.hierarchies import Tree, account_tree, cost_centre_tree
@@ -82,69 +82,82 @@ def bank_line_dimension(tables: ErpTables) -> DataFrame:
 def document_type_dimension(tables: ErpTables) -> DataFrame:
     """Document types present in the ledger, labelled and sorted by ERP table name.
 
-    Types outside the decoded set get the label ``AD_Table_<id>``.
+    A type without any document is labelled ``AD_Table_<id>``.
     """
-    types = tables.fact_acct.select("ad_table_id").distinct()
-    names = F.create_map(*[x for tid, name in sorted(DOCUMENT_TABLES.items()) for x in (F.lit(tid), F.lit(name))])
-    label = F.coalesce(names[F.col("ad_table_id")], F.concat(F.lit("AD_Table_"), id_text("ad_table_id")))
-    return types.select("ad_table_id", label.alias("label"),
-                        F.col("ad_table_id").isin(*DOCUMENT_TABLES).alias("decoded")).select(
-        "ad_table_id", "label", F.col("label").alias("sort_key"), "decoded")
-
-
-def _document_members(tables: ErpTables, table_id: int) -> DataFrame:
-    """``(record_id, line_id, first dateacct)`` of one document type's postings."""
-    postings = ledger(tables, ["ad_table_id", "record_id", "line_id", "dateacct"],
-                      where=F.col("ad_table_id") == table_id)
-    return postings.groupBy("record_id", "line_id").agg(F.min("dateacct").alias("dateacct"))
+    names = tables.ledger_document.groupBy("ad_table_id").agg(F.min("tablename").alias("name"))
+    label = F.coalesce("name", F.concat(F.lit("AD_Table_"), id_text("ad_table_id")))
+    return tables.fact_acct.select("ad_table_id").distinct().join(names, "ad_table_id", "left").select(
+        "ad_table_id", label.alias("label"), label.alias("sort_key"),
+        F.col("ad_table_id").isin(*DOCUMENT_TABLES).alias("decoded"))
 
 
 @erp_job
 def payment_dimension(tables: ErpTables) -> DataFrame:
-    """Payments of the ledger labelled by number and accounting date.
+    """Every payment that a fact can name, labelled by document number and accounting date.
 
-    No payment table is extracted, so the payment id stands in for its
-    document number and the first posting date for its accounting date.
+    Facts take payments from their own postings, from allocation lines and from
+    bank lines and their references; postings without one name the placeholder.
+    A payment without a document is labelled by its id.
+    """
+    refs = tables.c_bankstatementline.select(F.explode("refs").alias("r")).select("r.c_payment_id")
+    posted = ledger(tables, ["ad_table_id", "record_id"], where=F.col("ad_table_id") == PAYMENT)
+    named = (posted.select(F.col("record_id").alias("c_payment_id"))
+             .unionByName(tables.c_allocationline.select("c_payment_id"))
+             .unionByName(tables.c_bankstatementline.select("c_payment_id")).unionByName(refs)
+             .unionByName(tables.spark.range(PLACEHOLDER_ID, PLACEHOLDER_ID + 1).withColumnRenamed("id", "c_payment_id")))
+    documents = tables.ledger_document.where(F.col("ad_table_id") == PAYMENT).select(
+        F.col("document_id").alias("c_payment_id"), "documentno", "dateacct")
+    members = named.where("c_payment_id IS NOT NULL").distinct().join(documents, "c_payment_id", "full")
+    number = F.coalesce("documentno", id_text("c_payment_id"))
+    return members.select("c_payment_id", F.coalesce(document_label(number, F.col("dateacct")), number).alias("label"),
+                          number.alias("sort_key"))
+
+
+def _line_members(tables: ErpTables, table_id: int, named: DataFrame | None = None) -> DataFrame:
+    """``(record_id, line_id, documentno, line)`` of every line that a document has or a posting or ``named`` row names.
+
+    A line deleted from its document has no line number.
     """
-    members = _document_members(tables, PAYMENT).groupBy("record_id").agg(F.min("dateacct").alias("dateacct"))
-    return members.select(F.col("record_id").alias("c_payment_id"),
-                          document_label(id_text("record_id"), F.col("dateacct")).alias("label"),
-                          id_text("record_id").alias("sort_key"))
+    documents = tables.ledger_document.where(F.col("ad_table_id") == table_id)
+    lines = documents.select(F.col("document_id").alias("record_id"), F.explode("lines").alias("l")).select(
+        "record_id", "l.line_id", "l.line")
+    posted = ledger(tables, ["ad_table_id", "record_id", "line_id"], where=F.col("ad_table_id") == table_id).select(
+        "record_id", "line_id", F.lit(None).cast("int").alias("line"))
+    every = lines.unionByName(posted)
+    if named is not None:
+        every = every.unionByName(named.withColumn("line", F.lit(None).cast("int")))
+    # Where a line is named several times, its document knows best.
+    members = every.where("line_id IS NOT NULL").groupBy("line_id").agg(
+        F.min_by("record_id", F.struct(F.col("line").isNull(), "record_id")).alias("record_id"), F.min("line").alias("line"))
+    return members.join(documents.select(F.col("document_id").alias("record_id"), "documentno"), "record_id", "left")
 
 
 @erp_job
 def invoice_line_dimension(tables: ErpTables) -> DataFrame:
-    """Invoice (labelled by id), then invoice line, for lines that carry postings.
-
-    Line numbers are not extracted; the line id is the line's label, and its
-    rank within the invoice (by id) stands in as the line number.
-    """
-    lines = _document_members(tables, INVOICE).where(F.col("line_id").isNotNull())
-    known = tables.c_invoice.select(F.col("c_invoice_id").alias("_inv"), "documentno")
-    out = lines.join(known, lines["record_id"] == known["_inv"], "left")
-    rank = F.row_number().over(Window.partitionBy("record_id").orderBy("line_id"))
-    return out.select(F.col("line_id").alias("c_invoiceline_id"), F.col("record_id").alias("c_invoice_id"),
-                      id_text("record_id").alias("invoice_label"), "documentno",
-                      (rank * 10).cast("int").alias("line"), id_text("line_id").alias("line_label"))
+    """Invoice (labelled by id), then line number, for every line of an invoice, posting or match."""
+    matched = tables.m_matchinv.select(F.col("c_invoice_id").alias("record_id"), F.col("c_invoiceline_id").alias("line_id"))
+    return _line_members(tables, INVOICE, matched).select(
+        F.col("line_id").alias("c_invoiceline_id"), F.col("record_id").alias("c_invoice_id"),
+        id_text("record_id").alias("invoice_label"), "documentno", "line",
+        F.coalesce(id_text("line"), id_text("line_id")).alias("line_label"))
 
 
 def _line_dimension(tables: ErpTables, table_id: int, line_key: str, header_key: str) -> DataFrame:
-    lines = _document_members(tables, table_id).where(F.col("line_id").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("record_id").orderBy("line_id"))
-    return lines.select(F.col("line_id").alias(line_key), F.col("record_id").alias(header_key),
-                        id_text("record_id").alias("document_label"), (rank * 10).cast("int").alias("line"),
-                        id_text("line_id").alias("line_label"))
+    return _line_members(tables, table_id).select(
+        F.col("line_id").alias(line_key), F.col("record_id").alias(header_key),
+        F.coalesce("documentno", id_text("record_id")).alias("document_label"), "line",
+        F.coalesce(id_text("line"), id_text("line_id")).alias("line_label"))
 
 
 @erp_job
 def shipment_line_dimension(tables: ErpTables) -> DataFrame:
-    """Shipment (its id standing in for the document number), then shipment line."""
+    """Shipment document number, then line number."""
     return _line_dimension(tables, SHIPMENT, "m_inoutline_id", "m_inout_id")
 
 
 @erp_job
 def movement_line_dimension(tables: ErpTables) -> DataFrame:
-    """Stock movement (its id standing in for the document number), then movement line."""
+    """Stock movement document number, then line number."""
     return _line_dimension(tables, MOVEMENT, "m_movementline_id", "m_movement_id")
 
 

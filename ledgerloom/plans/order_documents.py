@@ -32,7 +32,7 @@ CUSTOMER_RECORD = "CU"
 PACKAGING_CATEGORY_NAME = "Packmittel"
 COMPLETED = "CO"
 ORDER_COLUMNS = ["c_order_id", "c_orderline_id", "documentno", "poreference", "ad_org_id", "c_bpartner_id",
-                 "datepromised", "docstatus", "m_warehouse_id", "line", "linetype", "c_packingmaterial_orderline_id",
+                 "datepromised", "docstatus", "line", "linetype", "c_packingmaterial_orderline_id",
                  "m_product_id", "productvalue", "productname", "ean", "attributes", "container", "uomsymbol",
                  "pricelist", "priceactual", "capacity", "qtyentered", "qtyenteredtu", "qtyordered"]
 GOODS_OUT = ["line", "productvalue", "productname", "ean", "attributes", "uomsymbol", "pricelist", "priceactual",
@@ -42,7 +42,10 @@ PACKAGING_OUT = ["line", "productvalue", "productname", "ean", "uomsymbol", "pri
 
 
 def order_lines(tables: ErpTables) -> DataFrame:
-    """One row per order line (the view's repeated rows removed)."""
+    """One row per order line (the view's repeated rows removed).
+
+    The warehouse is left out: no section prints it, and a repeated row may lack it.
+    """
     return (tables.checkup_line.where(F.col("reportdocumenttype") == CUSTOMER_RECORD)
             .select(*ORDER_COLUMNS).distinct())
 
@@ -85,10 +88,11 @@ def completed_goods(tables: ErpTables, category_id: int | None = None) -> DataFr
 
 
 def linked_packaging(tables: ErpTables, category_id: int | None = None) -> DataFrame:
-    """Packaging lines that completed goods lines point to, each packaging line once."""
+    """Packaging lines, by their product's category, that completed goods lines point to; each line once."""
     goods = completed_goods(tables, category_id).where(F.col("c_packingmaterial_orderline_id").isNotNull()).select(
         F.col("c_order_id").alias("_o"), F.col("c_packingmaterial_orderline_id").alias("_pl")).distinct()
-    packaging = order_lines(tables).where(F.col("linetype") == PACKAGING)
+    packaging = _with_products(order_lines(tables), tables).where(
+        (F.col("linetype") == PACKAGING) & (F.col("m_product_category_id") == packaging_category(tables, category_id)))
     linked = packaging.join(goods, (packaging["c_order_id"] == goods["_o"])
                             & (packaging["c_orderline_id"] == goods["_pl"]), "left_semi")
     return linked.dropDuplicates(["c_orderline_id"])

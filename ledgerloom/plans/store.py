@@ -63,6 +63,9 @@ class FactStore:
     def has_facts(self) -> bool:
         return path_exists(self.spark, self.facts_path)
 
+    def has_state(self) -> bool:
+        return path_exists(self.spark, self.state_path)
+
     def facts(self) -> DataFrame:
         return self.spark.read.parquet(self.facts_path)
 
@@ -146,24 +149,25 @@ class FactStore:
             kept = {r[0] for r in content.select("acct_month").distinct().collect()}
             emptied = [m for m in months if m not in kept]
         self._replace(content, self.facts_path, "acct_month", "account_id")
-        if emptied:
-            self._drop_months(emptied)
+        self._drop_partitions(self.facts_path, "acct_month", emptied)
         return months
 
-    def _drop_months(self, emptied: list) -> None:
-        """Remove months with no rows left through a static partition overwrite of nothing.
+    def _drop_partitions(self, path: str, part_col: str, emptied: list) -> None:
+        """Remove partitions with no rows left through a static partition overwrite of nothing.
 
-        The overwrite goes through a temporary view over the fact folder, so
-        no catalog (metastore) entry is created.
+        The overwrite goes through a temporary view over the folder, so no
+        catalog (metastore) entry is created.
         """
-        view = f"facts_{uuid.uuid4().hex[:8]}"
-        schema = self.facts().schema
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} USING parquet OPTIONS (path '{self.facts_path}')")
+        if not emptied:
+            return
+        view = f"store_{uuid.uuid4().hex[:8]}"
+        schema = self.spark.read.parquet(path).schema
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} USING parquet OPTIONS (path '{path}')")
         try:
             nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                                for f in schema.fields if f.name != "acct_month")
+                                for f in schema.fields if f.name != part_col)
             for m in emptied:
-                self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION (acct_month={int(m)}) "
+                self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({part_col}={int(m)}) "
                                f"SELECT {nothing} WHERE false")
         finally:
             self.spark.catalog.dropTempView(view)
@@ -177,3 +181,15 @@ class FactStore:
         current = self.spark.read.parquet(self.state_path).where(F.col("id_block").isin(blocks))
         content = current.join(ch.select("fact_acct_id"), "fact_acct_id", "left_anti").unionByName(ch)
         self._replace(content, self.state_path, "id_block", "fact_acct_id")
+
+    def drop_state(self, ids: DataFrame) -> None:
+        """Remove the load state of the postings in ``ids`` (``fact_acct_id``)."""
+        gone = ids.select("fact_acct_id", state_block().alias("id_block"))
+        blocks = self._touched([gone], "id_block")
+        if not blocks:
+            return
+        current = self.spark.read.parquet(self.state_path).where(F.col("id_block").isin(blocks))
+        content = current.join(gone.select("fact_acct_id"), "fact_acct_id", "left_anti")
+        kept = {r[0] for r in content.select("id_block").distinct().collect()}
+        self._replace(content, self.state_path, "id_block", "fact_acct_id")
+        self._drop_partitions(self.state_path, "id_block", [b for b in blocks if b not in kept])

@@ -91,7 +91,13 @@ CHECKUP_LINE = _struct(
     ("capacity", AMOUNT), ("qtyentered", AMOUNT), ("qtyenteredtu", AMOUNT), ("qtyordered", AMOUNT),
 )
 
+# The documents behind the ledger with their numbers and lines.
+LEDGER_DOCUMENT = _struct(("document_id", ID), ("ad_table_id", ID), ("tablename", TEXT), ("documentno", TEXT),
+                          ("dateacct", NTZ), ("lines", T.ArrayType(T.StructType([
+                              T.StructField("line_id", ID, True), T.StructField("line", INT, True)]), True)))
+
 CONTRACTS: dict[str, T.StructType] = {
+    "ledger_document": LEDGER_DOCUMENT,
     "fact_acct": FACT_ACCT,
     "ad_ref_list": AD_REF_LIST,
     "c_elementvalue": C_ELEMENTVALUE,

@@ -10,7 +10,9 @@ other.  Each micro-batch is handled by ``foreachBatch``:
    a batch retried after a failure adds nothing;
 3. extend the date dimension with the batch's new days;
 4. decode and enrich the postings and append them to their month partitions,
-   and append their load state.
+   and append their load state;
+5. add the load state of any posting that an interrupted attempt left without
+   one, which the retry can no longer tell from the facts.
 
 Progress lives in the query's checkpoint; the fact table itself is the
 record of what was loaded, which makes the sink idempotent.
@@ -25,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.calendar import accounting_day, month_key
 from ledgerloom.operators.dates import link_dates, posting_days
 from ledgerloom.plans.accounting_facts import fact_view, write_dates_for
-from ledgerloom.plans.store import FactStore
+from ledgerloom.plans.store import FactStore, state_block
 from ledgerloom.schemas import FACT_ACCT
 from ledgerloom.sources.tables import ErpTables, conform
 
@@ -39,6 +41,7 @@ def load_new_postings(tables: ErpTables, store: FactStore, arrived: DataFrame) -
         months = [r[0] for r in postings.select("_month").distinct().collect()]
         if not months:
             return 0
+        arrived_ids = postings.select("fact_acct_id")
         if store.has_facts():
             loaded = store.facts().where(F.col("acct_month").isin(months)).select("fact_acct_id")
             postings = postings.join(loaded, "fact_acct_id", "left_anti")
@@ -46,13 +49,14 @@ def load_new_postings(tables: ErpTables, store: FactStore, arrived: DataFrame) -
         try:
             count = new.count()
             if count == 0:
+                _complete_state(store, arrived_ids)
                 return 0
             write_dates_for(store, posting_days(new.select("dateacct")))
             view = (fact_view(tables, new).withColumn("accountingfactsstatus", F.lit("U"))
                     .withColumn("datedimension_id", F.lit(None).cast("bigint")))
             facts = link_dates(view, store.dates())
             store.append_facts(facts)
-            store.append_state(new.select("fact_acct_id", F.lit("U").alias("status")))
+            _complete_state(store, arrived_ids)
             return count
         finally:
             new.unpersist()
@@ -60,6 +64,16 @@ def load_new_postings(tables: ErpTables, store: FactStore, arrived: DataFrame) -
         postings.unpersist()
 
 
+def _complete_state(store: FactStore, ids: DataFrame) -> None:
+    """Mark the postings of a batch loaded that have no load state yet."""
+    missing = ids.distinct()
+    if store.has_state():
+        blocks = [row[0] for row in missing.select(state_block()).distinct().collect()]
+        known = store.state(with_block=True).where(F.col("id_block").isin(blocks))
+        missing = missing.join(known.select("fact_acct_id"), "fact_acct_id", "left_anti")
+    store.append_state(missing.select("fact_acct_id", F.lit("U").alias("status")))
+
+
 def start_fact_stream(spark: SparkSession, tables: ErpTables, source_dir: str, store: FactStore,
                       checkpoint_location: str, schema=None, available_now: bool = True,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
