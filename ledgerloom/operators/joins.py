@@ -31,10 +31,10 @@ def spread_nulls(key: Column, unique: Column) -> Column:
     """A join key whose NULLs become distinct negative values.
 
     A left join on a mostly NULL key sends every NULL row to one reducer; giving
-    each such row its own negative value (derived from a unique positive id)
+    each such row its own negative value (derived from a unique id)
     spreads them evenly and still matches nothing on the positive-id side.
     """
-    return F.coalesce(key, -F.lit(1) - unique)
+    return F.coalesce(key, -F.lit(1) - F.abs(unique))
 
 
 def changed(old: Column, new: Column) -> Column:

@@ -7,12 +7,12 @@ NULL part makes the label NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import document_label, id_text, member_label
 from ledgerloom.operators.facts import (
-    DOCUMENT_TABLES, INVOICE, MOVEMENT, PAYMENT, PLACEHOLDER_ID, SHIPMENT, posted_statuses,
+    DOCUMENT_TABLES, INVOICE, MOVEMENT, PAYMENT, PLACEHOLDER_ID, POSTED_STATUSES, SHIPMENT,
 )
 from ledgerloom.operators.trees import sibling_order_paths
 from ledgerloom.plans.hierarchies import Tree, account_tree, cost_centre_tree
@@ -56,10 +56,9 @@ def invoice_dimension(tables: ErpTables) -> DataFrame:
 @erp_job
 def status_dimension(tables: ErpTables) -> DataFrame:
     """Posted document statuses of the status list, numbered by code."""
-    st = posted_statuses(tables.ad_ref_list)
-    return st.select(F.col("status_key").alias("ad_ref_list_id"), F.col("status_value").alias("value"),
-                     F.col("status_name").alias("label"),
-                     F.row_number().over(Window.orderBy("status_value")).cast("int").alias("position"))
+    entries = tables.ad_ref_list.where((F.col("ad_reference_id") == 131) & F.col("value").isin(*POSTED_STATUSES))
+    return entries.select("ad_ref_list_id", "value", F.col("name").alias("label"),
+                          F.row_number().over(Window.orderBy("value", "ad_ref_list_id")).cast("int").alias("position"))
 
 
 @erp_job
@@ -108,9 +107,14 @@ def payment_dimension(tables: ErpTables) -> DataFrame:
     documents = tables.ledger_document.where(F.col("ad_table_id") == PAYMENT).select(
         F.col("document_id").alias("c_payment_id"), "documentno", "dateacct")
     members = named.where("c_payment_id IS NOT NULL").distinct().join(documents, "c_payment_id", "full")
-    number = F.coalesce("documentno", id_text("c_payment_id"))
-    return members.select("c_payment_id", F.coalesce(document_label(number, F.col("dateacct")), number).alias("label"),
-                          number.alias("sort_key"))
+    return members.select("c_payment_id", numbered_label("c_payment_id").alias("label"),
+                          F.coalesce("documentno", id_text("c_payment_id")).alias("sort_key"))
+
+
+def numbered_label(id_column: str) -> Column:
+    """Document number, or id without one, and the accounting date if known."""
+    number = F.coalesce("documentno", id_text(id_column))
+    return F.coalesce(document_label(number, F.col("dateacct")), number)
 
 
 def _line_members(tables: ErpTables, table_id: int, named: DataFrame | None = None) -> DataFrame:
