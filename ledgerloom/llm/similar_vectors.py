@@ -125,6 +125,11 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE, recall: float
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def by_parts(test, i: np.ndarray, j: np.ndarray, size: int = 100_000) -> np.ndarray:
+    """``test`` of all pairs, a bounded number at a time."""
+    return np.concatenate([np.empty(0, bool), *(test(i[k:k + size], j[k:k + size]) for k in range(0, len(i), size))])
+
+
 def compare_cell(cell: pd.DataFrame, least: float, tables: int, bits: int) -> pd.DataFrame:
     """Links in one cell: per vector the linked rows not yet counted in an earlier table, and its local group."""
     unit = np.frombuffer(b"".join(cell["unit"])).reshape(len(cell), -1)
@@ -134,13 +139,11 @@ def compare_cell(cell: pd.DataFrame, least: float, tables: int, bits: int) -> pd
     asked |= asked.T
     asked &= (side[:, None] != side) | (side == 0)
     i, j = np.nonzero(np.triu(asked, 1))
-    near = np.concatenate([np.einsum("ij,ij->i", unit[i[k:k + 100_000]], unit[j[k:k + 100_000]]) >= least
-                           for k in range(0, len(i), 100_000)]) if len(i) else np.empty(0, bool)
+    near = by_parts(lambda a, b: np.einsum("ij,ij->i", unit[a], unit[b]) >= least, i, j)
     i, j = i[near], j[near]
     place = int(cell["place"].iloc[0])
     keys = table_keys(unit, tables, bits)[:, :place]
-    new = np.concatenate([~(keys[i[k:k + 100_000]] == keys[j[k:k + 100_000]]).any(1)
-                          for k in range(0, len(i), 100_000)]) if len(i) else near
+    new = by_parts(lambda a, b: ~(keys[a] == keys[b]).any(1), i, j)
     count = np.bincount(i[new], copies[j[new]], len(cell)) + np.bincount(j[new], copies[i[new]], len(cell))
     root = np.arange(len(cell))
     while len(i):  # the smallest index spreads over the links

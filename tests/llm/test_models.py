@@ -54,6 +54,12 @@ def test_vector_links_equal_brute_force(spark):
     assert similar_vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_pair_below_the_threshold_is_checked_but_not_linked(spark):
+    pair = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [0.949, (1 - 0.949 ** 2) ** 0.5, 0.0, 0.0])]
+    rows = similar_vectors.link_vectors(spark.createDataFrame(pair, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["kept"]) for r in rows) == [(1, 0, True), (2, 0, True)]
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     """Made-up chat turns: snapshots of one conversation, a copy, a fork and odd rows."""
     a, b, c = ("user", "hello"), ("assistant", "hi"), ("user", None)
