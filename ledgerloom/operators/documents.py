@@ -60,17 +60,24 @@ def attribute_text(attributes: DataFrame, set_col: str = "m_attributesetinstance
     return grouped.select(set_col, F.array_join(F.transform("_vals", lambda s: s["v"]), ", ").alias("attributes"))
 
 
-def footer_lines(org_partner: DataFrame, locations: DataFrame, bank_accounts: DataFrame, banks: DataFrame) -> DataFrame:
+def chosen_attributes(attributes: Column, codes: Sequence[int] = ATTRIBUTE_CODES) -> Column:
+    """The text of :func:`attribute_text` for a line that carries its attributes as a list."""
+    per_code = [F.array_sort(F.transform(F.filter(attributes, lambda a: (a["at_value"] == str(code))
+                                                  & a["ai_value"].isNotNull()), lambda a: a["ai_value"]))
+                for code in codes]
+    return F.nullif(F.array_join(F.concat(*per_code), ", "), F.lit(""))
+
+
+def footer_lines(org_partner: DataFrame, locations: DataFrame, bank_accounts: DataFrame) -> DataFrame:
     """Footer of each organisation: address line and its active bank account.
 
     ``org_partner``: ``ad_org_id``, ``c_bpartner_id``, ``name``.  The address
-    is the partner's preferred location; the bank account is the active one
-    with the lowest id.  Empty bank fields are hidden, and the SWIFT code is
-    shown only when present.
+    is the partner's preferred location; the bank account (with ``bank_name``
+    and ``swiftcode``) is the active one with the lowest id.  Empty bank
+    fields are hidden.
     """
     loc = preferred_org_address(locations).select("c_bpartner_id", "address1", "postal", "city")
     acct = first_by(bank_accounts.where(F.col("isactive") == "Y"), ["c_bpartner_id"], [F.col("c_bp_bankaccount_id")])
-    acct = acct.join(banks.select("c_bank_id", F.col("name").alias("bank_name"), "swiftcode"), "c_bank_id", "left")
     out = org_partner.join(loc, "c_bpartner_id", "left").join(acct, "c_bpartner_id", "left")
     return out.select(
         "ad_org_id", address_line(F.col("name"), F.col("address1"), F.col("postal"), F.col("city")).alias("address_line"),
@@ -88,24 +95,15 @@ def letterheads(org_partner: DataFrame, locations: DataFrame) -> DataFrame:
                       blank_if_null("postal", " ").alias("postal"), blank_if_null("city").alias("city"))
 
 
-def standard_notes(documents: DataFrame, doc_types: DataFrame, type_col: str = "c_doctype_id") -> DataFrame:
-    """Attach the standard note of each document's type (document types are a small table)."""
-    notes = doc_types.select(F.col("c_doctype_id").alias(type_col), "documentnote")
-    return documents.join(F.broadcast(notes), type_col, "left")
-
-
-def org_contact_blocks(org_partner: DataFrame, locations: DataFrame, users: DataFrame) -> DataFrame:
+def org_contact_blocks(orgs: DataFrame, locations: DataFrame) -> DataFrame:
     """Contact block of each organisation: name, address, tax id, phone, fax, postal code, city, e-mail.
 
-    ``org_partner``: ``ad_org_id``, ``c_bpartner_id``, ``name``, ``taxid``;
-    ``users``: the organisation's contacts (``c_bpartner_id``, ``ad_user_id``,
-    ``phone``, ``fax``, ``email``), of which the lowest id is used.  A phone or
-    fax of ``-`` and a missing tax id are hidden.
+    ``orgs``: ``ad_org_id``, ``c_bpartner_id``, ``name``, ``taxid``,
+    ``phone``, ``fax``, ``email``.  A phone or fax of ``-`` and an empty tax
+    id are hidden.
     """
     loc = preferred_org_address(locations).select("c_bpartner_id", "address1", "postal", "city")
-    contact = first_by(users, ["c_bpartner_id"], [F.col("ad_user_id")]).select("c_bpartner_id", "phone", "fax", "email")
-    out = org_partner.join(loc, "c_bpartner_id", "left").join(contact, "c_bpartner_id", "left")
-    return out.select("ad_org_id", "name", F.col("address1").alias("address"),
-                      hide_placeholder(F.col("taxid"), "").alias("vataxid"),
-                      hide_placeholder(F.col("phone"), "-").alias("phone"),
-                      hide_placeholder(F.col("fax"), "-").alias("fax"), "postal", "city", "email")
+    return orgs.join(loc, "c_bpartner_id", "left").select(
+        "ad_org_id", "name", F.col("address1").alias("address"), hide_placeholder(F.col("taxid"), "").alias("vataxid"),
+        hide_placeholder(F.col("phone"), "-").alias("phone"), hide_placeholder(F.col("fax"), "-").alias("fax"),
+        "postal", "city", "email")

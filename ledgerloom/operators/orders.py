@@ -7,7 +7,9 @@ operator handles all orders at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import accounting_day
@@ -16,18 +18,19 @@ MANUFACTURING_ITEM = "PM"
 
 
 def select_documents(lines: DataFrame, requests: DataFrame, id_col: str = "c_order_id",
-                     require_type: str | None = None) -> DataFrame:
-    """Lines of the requested documents, tagged with their ``request_id``.
+                     require_type: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """Lines of the requested documents, tagged with their ``request_id`` and the ``carry`` columns of the request.
 
     A request names a document id, or a partner and a promised day (then
     ``require_type``, e.g. ``WH``, restricts the document type), or neither
     (then it selects nothing).  When it names an id, the id wins.  Requests
     are a table, so any number of documents is selected with two joins.
     """
-    by_id = requests.where(F.col("record_id").isNotNull()).select("request_id", F.col("record_id").alias("_id"))
+    by_id = requests.where(F.col("record_id").isNotNull()).select(
+        "request_id", *carry, F.col("record_id").alias("_id"))
     by_day = requests.where(F.col("record_id").isNull() & F.col("c_bpartner_id").isNotNull()
                             & F.col("datepromised").isNotNull()).select(
-        "request_id", F.col("c_bpartner_id").alias("_bp"), F.col("datepromised").alias("_day"))
+        "request_id", *carry, F.col("c_bpartner_id").alias("_bp"), F.col("datepromised").alias("_day"))
     with_id = lines.join(by_id, lines[id_col] == by_id["_id"]).drop("_id")
     day_lines = lines if require_type is None else lines.where(F.col("reportdocumenttype") == require_type)
     with_day = day_lines.join(by_day, (day_lines["c_bpartner_id"] == by_day["_bp"])
@@ -52,6 +55,14 @@ def manufactured_in(lines: DataFrame, planning: DataFrame, warehouses: DataFrame
     return lines.join(plans, lines[product_col] == plans["_planned"], "left_semi")
 
 
+def planned_in(plans: Column, warehouse_id: int | None) -> Column:
+    """The test of :func:`manufactured_in` for a line that carries its product's plans as a list."""
+    if warehouse_id is None:
+        return F.lit(True)
+    return F.exists(plans, lambda p: (p["m_warehouse_id"] == warehouse_id) & (p["isactive"] == "Y")
+                    & (p["ismanufactured"] == "Y") & (p["ad_user_id"] > 0))
+
+
 def resolve_container(lines: DataFrame, item_products: DataFrame, items: DataFrame,
                       materials: DataFrame) -> DataFrame:
     """Capacity and container name of each line's packing instruction.

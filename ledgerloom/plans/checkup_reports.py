@@ -8,6 +8,8 @@ warehouse records of one partner and promised day are consolidated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,45 @@ def _packaging(tables: ErpTables) -> DataFrame:
     return tables.checkup_line.where(F.col("linetype") == PACKAGING)
 
 
+def listed_goods(goods: DataFrame, document: Sequence[str]) -> DataFrame:
+    """Goods lines of each document in print order (repeats kept)."""
+    rows = number_rows(goods.select(*document, *GOODS_COLUMNS), document, RECORD_GOODS_ORDER)
+    return rows.select(*document, "position", *GOODS_COLUMNS)
+
+
+def consolidated_goods(goods: DataFrame, document: Sequence[str]) -> DataFrame:
+    """Goods of each document summed per product, attributes, price, unit and packing."""
+    groups = consolidate(goods, document, GOODS_GROUP_KEYS, ["qtyentered", "qtyenteredtu"])
+    numbered = number_rows(groups, document, GOODS_PRINT_ORDER, step=10)
+    return numbered.select(*document, *[F.col(c).cast(SUM_TYPE).alias(c) if c.startswith("qty") else F.col(c)
+                                        for c in CONSOLIDATED_GOODS])
+
+
+def listed_packaging(packaging: DataFrame, document: Sequence[str]) -> DataFrame:
+    """Packaging lines of each document in print order, repeats removed."""
+    rows = number_rows(packaging.select(*document, *PACKAGING_COLUMNS).distinct(), document, RECORD_PACKAGING_ORDER)
+    return rows.select(*document, "position", "line", "productvalue", "productname", "ean", "uomsymbol",
+                       "pricelist", "priceactual", "qtyordered", "qtyenteredtu")
+
+
+def consolidated_packaging(packaging: DataFrame, document: Sequence[str]) -> DataFrame:
+    """Packaging of each document summed per product, price and unit.
+
+    Line numbers are dropped before removing repeats, so equal packaging
+    lines of different orders count once.
+    """
+    lines = packaging.select(*document, *[c for c in PACKAGING_COLUMNS if c != "line"]).distinct()
+    groups = consolidate(lines, document, PACKAGING_GROUP_KEYS, ["qtyordered", "qtyenteredtu"])
+    numbered = number_rows(groups, document, PACKAGING_PRINT_ORDER, step=10)
+    return numbered.select(*document, "position", "productvalue", "productname", "ean", "uomsymbol", "pricelist",
+                           "priceactual", F.col("qtyordered").cast(SUM_TYPE).alias("qtyordered"),
+                           F.col("qtyenteredtu").cast(SUM_TYPE).alias("qtyenteredtu"))
+
+
 @erp_job
 def checkup_goods_by_record(tables: ErpTables) -> DataFrame:
     """Goods lines of every check-up record in print order (repeats kept)."""
-    rows = number_rows(_goods(tables).select(RECORD, *GOODS_COLUMNS), [RECORD], RECORD_GOODS_ORDER)
-    return rows.select(RECORD, "position", *GOODS_COLUMNS)
+    return listed_goods(_goods(tables), [RECORD])
 
 
 @erp_job
@@ -59,25 +95,17 @@ def checkup_goods_display(tables: ErpTables, decimal: str = ".", grouping: str =
         text("qtyenteredtu", fmt.QUANTITY).alias("qtyenteredtu_text"))
 
 
-def _consolidated_goods(tables: ErpTables, with_warehouse: bool) -> DataFrame:
-    document = ["c_bpartner_id", "day"] + (["m_warehouse_id"] if with_warehouse else [])
-    lines = partner_day_lines(_goods(tables), with_warehouse)
-    groups = consolidate(lines, document, GOODS_GROUP_KEYS, ["qtyentered", "qtyenteredtu"])
-    numbered = number_rows(groups, document, GOODS_PRINT_ORDER, step=10)
-    return numbered.select(*document, *[F.col(c).cast(SUM_TYPE).alias(c) if c.startswith("qty") else F.col(c)
-                                        for c in CONSOLIDATED_GOODS])
-
-
 @erp_job
 def checkup_goods_by_partner_day(tables: ErpTables) -> DataFrame:
     """Goods of all of a partner's warehouse records of one promised day, consolidated."""
-    return _consolidated_goods(tables, with_warehouse=False)
+    return consolidated_goods(partner_day_lines(_goods(tables)), ["c_bpartner_id", "day"])
 
 
 @erp_job
 def checkup_goods_by_partner_day_warehouse(tables: ErpTables) -> DataFrame:
     """Goods consolidated per partner, promised day and warehouse."""
-    return _consolidated_goods(tables, with_warehouse=True)
+    return consolidated_goods(partner_day_lines(_goods(tables), with_warehouse=True),
+                              ["c_bpartner_id", "day", "m_warehouse_id"])
 
 
 @erp_job
@@ -91,34 +119,16 @@ def checkup_goods_consecutive_runs(tables: ErpTables) -> DataFrame:
                                     for c in CONSOLIDATED_GOODS])
 
 
-def distinct_packaging(tables: ErpTables) -> DataFrame:
-    """Packaging rows of each record without the view's repeats."""
-    return _packaging(tables).select(RECORD, *PACKAGING_COLUMNS).distinct()
-
-
 @erp_job
 def checkup_packaging_by_record(tables: ErpTables) -> DataFrame:
     """Packaging lines of every record, repeats removed, in print order."""
-    rows = number_rows(distinct_packaging(tables), [RECORD], RECORD_PACKAGING_ORDER)
-    return rows.select(RECORD, "position", "line", "productvalue", "productname", "ean", "uomsymbol",
-                       "pricelist", "priceactual", "qtyordered", "qtyenteredtu")
+    return listed_packaging(_packaging(tables), [RECORD])
 
 
 @erp_job
 def checkup_packaging_by_partner_day(tables: ErpTables) -> DataFrame:
-    """Packaging consolidated per partner and promised day across warehouse records.
-
-    Line numbers are dropped before removing repeats, so equal packaging
-    lines of different orders count once.
-    """
-    document = ["c_bpartner_id", "day"]
-    lines = partner_day_lines(_packaging(tables)).select(
-        *document, *[c for c in PACKAGING_COLUMNS if c != "line"]).distinct()
-    groups = consolidate(lines, document, PACKAGING_GROUP_KEYS, ["qtyordered", "qtyenteredtu"])
-    numbered = number_rows(groups, document, PACKAGING_PRINT_ORDER, step=10)
-    return numbered.select(*document, "position", "productvalue", "productname", "ean", "uomsymbol", "pricelist",
-                           "priceactual", F.col("qtyordered").cast(SUM_TYPE).alias("qtyordered"),
-                           F.col("qtyenteredtu").cast(SUM_TYPE).alias("qtyenteredtu"))
+    """Packaging consolidated per partner and promised day across warehouse records."""
+    return consolidated_packaging(partner_day_lines(_packaging(tables)), ["c_bpartner_id", "day"])
 
 
 @erp_job

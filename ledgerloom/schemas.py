@@ -96,7 +96,44 @@ LEDGER_DOCUMENT = _struct(("document_id", ID), ("ad_table_id", ID), ("tablename"
                           ("dateacct", NTZ), ("lines", T.ArrayType(T.StructType([
                               T.StructField("line_id", ID, True), T.StructField("line", INT, True)]), True)))
 
+AD_ORG = _struct(("ad_org_id", ID), ("name", TEXT), ("c_bpartner_id", ID), ("taxid", TEXT), ("phone", TEXT),
+                 ("fax", TEXT), ("email", TEXT))
+
+
+def _list(*fields: tuple[str, T.DataType]) -> T.ArrayType:
+    return T.ArrayType(_struct(*fields), True)
+
+
+# A partner's addresses, bank accounts and own names of products.
+C_BPARTNER_DETAIL = _struct(
+    ("c_bpartner_id", ID),
+    ("locations", _list(("c_bpartner_location_id", ID), ("c_location_id", ID), ("name", TEXT), ("isbillto", TEXT),
+                        ("isbilltodefault", TEXT), ("isshipto", TEXT), ("isshiptodefault", TEXT), ("isactive", TEXT),
+                        ("address1", TEXT), ("postal", TEXT), ("city", TEXT))),
+    ("accounts", _list(("c_bp_bankaccount_id", ID), ("accountno", TEXT), ("iban", TEXT), ("isactive", TEXT),
+                       ("bank_name", TEXT), ("swiftcode", TEXT))),
+    ("products", _list(("m_product_id", ID), ("productno", TEXT), ("productname", TEXT), ("upc", TEXT))))
+
+# Orders with their lines and check-up records.
+C_ORDER = _struct(
+    ("c_order_id", ID), ("documentno", TEXT), ("poreference", TEXT), ("ad_org_id", ID), ("c_bpartner_id", ID),
+    ("issotrx", TEXT), ("docstatus", TEXT), ("datepromised", NTZ), ("preparationdate", NTZ), ("printname", TEXT),
+    ("documentnote", TEXT), ("contact_greeting", TEXT), ("contact_title", TEXT), ("contact_firstname", TEXT),
+    ("contact_lastname", TEXT), ("contact_phone", TEXT), ("contact_fax", TEXT), ("handover_location", TEXT),
+    ("lines", _list(("c_orderline_id", ID), ("line", INT), ("c_bpartner_id", ID), ("m_product_id", ID),
+                    ("uomsymbol", TEXT), ("c_packingmaterial_orderline_id", ID), ("pricelist", AMOUNT),
+                    ("priceactual", AMOUNT), ("qtyentered", AMOUNT), ("qtyenteredtu", AMOUNT), ("qtyordered", AMOUNT),
+                    ("capacity", AMOUNT), ("container", TEXT),
+                    ("attributes", _list(("at_value", TEXT), ("ai_value", TEXT))),
+                    ("plans", _list(("m_warehouse_id", ID), ("ismanufactured", TEXT), ("isactive", TEXT),
+                                    ("ad_user_id", ID))))),
+    ("records", _list(("c_order_mfgwarehouse_report_id", ID), ("reportdocumenttype", TEXT), ("m_warehouse_id", ID),
+                      ("plantname", TEXT), ("warehouse_name", TEXT))))
+
 CONTRACTS: dict[str, T.StructType] = {
+    "ad_org": AD_ORG,
+    "c_bpartner_detail": C_BPARTNER_DETAIL,
+    "c_order": C_ORDER,
     "ledger_document": LEDGER_DOCUMENT,
     "fact_acct": FACT_ACCT,
     "ad_ref_list": AD_REF_LIST,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerloom.operators.documents import (
-    BRAND, ORIGIN, attribute_text, footer_lines, letterheads, preferred_billing_location, standard_notes,
+    BRAND, ORIGIN, attribute_text, footer_lines, letterheads, preferred_billing_location,
 )
 
 LOC = ("c_bpartner_location_id long, c_bpartner_id long, isbillto string, isbilltodefault string, isshipto string, "
@@ -31,21 +31,14 @@ def test_preferred_billing_location_prefers_the_default(spark):
 
 def test_footers_and_letterheads(spark):
     orgs = spark.createDataFrame([(100, 1, "Org One"), (200, 2, "Org Two")], "ad_org_id long, c_bpartner_id long, name string")
-    accounts = spark.createDataFrame([(5, 1, 7, "123", "DE00", "Y"), (4, 1, 8, "", "DE01", "N"), (6, 2, 8, "", "", "Y")],
-                                     "c_bp_bankaccount_id long, c_bpartner_id long, c_bank_id long, accountno string, "
-                                     "iban string, isactive string")
-    banks = spark.createDataFrame([(7, "Bank A", "SWIFTA"), (8, "Bank B", None)], "c_bank_id long, name string, swiftcode string")
-    foot = {r.ad_org_id: r for r in footer_lines(orgs, _locations(spark), accounts, banks).collect()}
+    accounts = spark.createDataFrame([(5, 1, "Bank A", "SWIFTA", "123", "DE00", "Y"), (4, 1, "Bank B", None, "", "DE01", "N"),
+                                      (6, 2, "Bank B", None, "", "", "Y")],
+                                     "c_bp_bankaccount_id long, c_bpartner_id long, bank_name string, swiftcode string, "
+                                     "accountno string, iban string, isactive string")
+    foot = {r.ad_org_id: r for r in footer_lines(orgs, _locations(spark), accounts).collect()}
     assert foot[100].address_line == "Org One, Default St, 333, C"
     assert (foot[100].bank_name, foot[100].swift, foot[100].account_no) == ("Bank A", "SWIFTA", "123")
     assert (foot[200].address_line, foot[200].account_no, foot[200].iban, foot[200].swift) == ("Org Two, D", None, None, None)
     heads = {r.ad_org_id: r for r in letterheads(orgs, _locations(spark)).collect()}
     assert (heads[100].address1, heads[100].postal) == ("Default St", "333 ")
     assert (heads[200].address1, heads[200].postal, heads[200].city) == ("", "", "D")
-
-
-def test_standard_notes(spark):
-    docs = spark.createDataFrame([(1, 10), (2, 11), (3, None)], "doc long, c_doctype_id long")
-    types = spark.createDataFrame([(10, "Note ten")], "c_doctype_id long, documentnote string")
-    got = {r.doc: r.documentnote for r in standard_notes(docs, types).collect()}
-    assert got == {1: "Note ten", 2: None, 3: None}

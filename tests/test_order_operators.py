@@ -57,12 +57,12 @@ def test_partner_terms_win_column_by_column(spark):
 
 
 def test_org_contact_block_hides_placeholders(spark):
-    orgs = spark.createDataFrame([(1, 10, "Org", None), (2, 20, "Zwei", "DE1")], "ad_org_id long, c_bpartner_id long, name string, taxid string")
+    orgs = spark.createDataFrame([(1, 10, "Org", None, "0300", "-", "x@y.z"), (2, 20, "Zwei", "DE1", None, None, None)],
+                                 "ad_org_id long, c_bpartner_id long, name string, taxid string, phone string, fax string, "
+                                 "email string")
     locs = spark.createDataFrame([(1, 10, "Y", "Y", "N", "N", "Weg 1", "12345", "Ort")],
                                  "c_bpartner_location_id long, c_bpartner_id long, isbillto string, isbilltodefault string, "
                                  "isshipto string, isshiptodefault string, address1 string, postal string, city string")
-    users = spark.createDataFrame([(10, 2, "-", "0301", "a@b.c"), (10, 1, "0300", "-", "x@y.z")],
-                                  "c_bpartner_id long, ad_user_id long, phone string, fax string, email string")
-    got = {r.ad_org_id: r for r in org_contact_blocks(orgs, locs, users).collect()}
+    got = {r.ad_org_id: r for r in org_contact_blocks(orgs, locs).collect()}
     assert (got[1].address, got[1].phone, got[1].fax, got[1].email, got[1].vataxid) == ("Weg 1", "0300", None, "x@y.z", None)
     assert (got[2].address, got[2].vataxid, got[2].phone) == (None, "DE1", None)
