@@ -10,8 +10,9 @@ shuffle, and a lost task is simply run again.
 
 from __future__ import annotations
 
+import functools
 import os
-import struct
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,13 +27,16 @@ WINDOW = 2048
 SHARD_TOKENS = 1_500_000
 END_ID = 1
 QUERY_TERMS = 24
-CACHED_WORDS = 300_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, seed_doc_id long")
 
 
-# How the byte-level vocabulary splits text before it merges bytes.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level vocabulary splits text before it merges bytes.  The last two parts leave the final blank of
+# several to the next word; text whose blanks all stand alone needs no look-ahead, which makes the search faster.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+ANY_BLANKS = WORDS + r"|\s+(?!\S)|\s+"
+LONE_BLANKS = WORDS + r"|\s"
+NEIGHBOURING_BLANKS = re.compile(r"\s\s")
 
 
 def byte_letters() -> dict[str, int]:
@@ -42,18 +46,15 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class WordTokenizer:
-    """Token ids of whole texts, as unsigned 32-bit little-endian bytes.
+class TextTokenizer:
+    """Token ids of whole texts.
 
-    The vocabulary's pre-tokenizer never joins text across a single blank
-    between two non-blank characters, so a text's ids are those of its blank-separated
-    words put together.  Words repeat, so their ids are remembered.  New words
-    go through the same merges in ``tiktoken``, which takes a tenth of the time;
-    texts with a special token's string or irregular blanks go through ``tokenizers``.
+    ``tiktoken`` makes the vocabulary's merges several times faster than
+    ``tokenizers``, which only takes the texts that hold a special token's string.
     """
 
     def __init__(self, path: str):
-        import tiktoken
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_file(path)
@@ -61,40 +62,21 @@ class WordTokenizer:
         self.special = [t.content for t in self.encoder.get_added_tokens_decoder().values()]
         letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in self.special}
-        self.merges = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.words: dict[str, bytes | None] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.words) + len(words) > CACHED_WORDS:
-            self.words.clear()
-        known = self.words
-        encode, pack = self.merges.encode_ordinary, struct.pack
-        for word in words:
-            if not word or word[0].isspace() or word[-1].isspace():
-                known[word] = None  # the blanks around it belong together with its own
-            else:
-                ids = encode(f" {word}")
-                known[word] = pack(f"<{len(ids)}I", *ids)
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [[""] if any(s in text for s in self.special) else text.split(" ") for text in texts]
-        known = self.words
-        new = {w for words in split for w in words[1:] if w not in known}
-        if new:
-            self._learn(list(new))
-            if len(known) == len(new):  # the memory was emptied: some older words may be gone
-                self._learn(list({w for words in split for w in words[1:]} - new))
-        out = []
-        for text, words in zip(texts, split):
-            try:
-                out.append(b"".join([self._whole(words[0]), *map(known.__getitem__, words[1:])])
-                           if words[0] and not words[0][-1].isspace() else self._whole(text))
-            except TypeError:  # a word that touches further blanks
-                out.append(self._whole(text))
-        return out
+        self.any_blanks, self.lone_blanks = (
+            Encoding("text", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for pattern in (ANY_BLANKS, LONE_BLANKS))
+
+    def encode(self, text: str) -> np.ndarray:
+        if any(s in text for s in self.special):
+            return np.array(self.encoder.encode(text, add_special_tokens=False).ids, "<u4")
+        merges = self.any_blanks if NEIGHBOURING_BLANKS.search(text) else self.lone_blanks
+        return merges.encode_to_numpy(text, disallowed_special=())
+
+
+@functools.cache
+def load_tokenizer(path: str) -> TextTokenizer:
+    """The tokenizer of ``path``, built once in each worker process."""
+    return TextTokenizer(path)
 
 
 class Shard:
@@ -114,7 +96,7 @@ class Shard:
         size = np.array([len(p[3]) for p in pieces], float)
         order = np.argsort(term, kind="stable")
         self.first = np.searchsorted(term[order], np.arange(term.max() + 2))
-        frequency = np.diff(self.first)
+        self.frequency = frequency = np.diff(self.first)
         self.idf = np.log1p((len(pieces) - frequency + 0.5) / (frequency + 0.5))
         saturated = count * 2.2 / (count + 1.2 * (0.25 + 0.75 * size[owner] / size.mean()))
         self.owner, self.weight = owner[order], (saturated * self.idf[term])[order].astype(np.float32)
@@ -123,7 +105,7 @@ class Shard:
     def neighbours(self, seed: int) -> np.ndarray:
         """Unused pieces that share the seed's rarest repeated terms, best first."""
         terms = self.terms[seed]
-        shared = terms[np.diff(self.first)[terms] > 1]
+        shared = terms[self.frequency[terms] > 1]
         if len(shared) > QUERY_TERMS:
             shared = shared[np.argpartition(-self.idf[shared], QUERY_TERMS)[:QUERY_TERMS]]
         if not len(shared):
@@ -186,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = load_tokenizer(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
 
@@ -206,17 +188,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
         loose: list[tuple] = []
         held = 0
         for frame in frames:
-            for first in range(0, len(frame), 500):
-                part = frame.iloc[first:first + 500]
-                texts = [t if isinstance(t, str) else "" for t in part["text"]]
-                for doc, raw in zip(part["doc_id"].tolist(), tokenizer.encode(texts)):
-                    ids = np.frombuffer(raw + END_ID.to_bytes(4, "little"), "<u4")
-                    whole = len(ids) // window * window
-                    for start in range(0, whole, window):
-                        emit([(doc, len(ids), start, ids[start:start + window])])
-                    if whole < len(ids):
-                        loose.append((doc, len(ids), whole, ids[whole:]))
-                        held += len(ids) - whole
+            for doc, text in zip(frame["doc_id"].tolist(), frame["text"]):
+                ids = np.append(tokenizer.encode(text if isinstance(text, str) else ""), np.uint32(END_ID))
+                whole = len(ids) // window * window
+                for start in range(0, whole, window):
+                    emit([(doc, len(ids), start, ids[start:start + window])])
+                if whole < len(ids):
+                    loose.append((doc, len(ids), whole, ids[whole:]))
+                    held += len(ids) - whole
                 if held >= shard_tokens:
                     windows, loose = fill_windows(loose, window)
                     for parts in windows:
