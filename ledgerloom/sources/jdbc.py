@@ -31,6 +31,7 @@ EXTRACT_KEYS = {
     "c_allocationline": "c_allocationline_id",
     "m_matchinv": "m_matchinv_id",
     "c_bankstatementline": "c_bankstatementline_id",
+    "checkup_line": "c_orderline_id",
 }
 
 
