@@ -222,11 +222,12 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int, block_sh
 
     A cluster beyond ``block_shingles`` is dealt into blocks.  One document of
     each group found there then stands for it in the next round, until one
-    block is left.  Documents that are still apart from their cluster's
-    largest group are compared with every block, so no link depends on luck.
+    block is left or hardly any groups join.  Groups may also touch through
+    documents that do not stand for them, so all that is still apart from its
+    cluster's largest group is compared with every block at last.
     """
     compare = compare_sets(percent)
-    links, open_rows = None, clusters
+    links, dealt_clusters, open_rows = None, None, clusters
     while True:
         blocks = open_rows.groupBy("cluster").agg(
             F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"), F.count("*").alias("rows")).where("rows > 1")
@@ -236,8 +237,10 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int, block_sh
         found = staged(full_sets(docs, members).mapInPandas(compare, "a long, b long"), "confirmed")
         links = found if links is None else links.unionByName(found)
         split = dealt.where("blocks > 1")
+        if dealt_clusters is None:  # later rounds only hold fewer documents of each
+            dealt_clusters = split.select("cluster").distinct()
         if split.isEmpty():
-            return links
+            break
         groups = connected(found)
         heads = split.join(groups, split["doc_id"] == groups["node"], "left").where(
             "component IS NULL OR component = doc_id").select("doc_id", "cluster", "n_shingles")
@@ -245,9 +248,11 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int, block_sh
         if heads.count() > 0.5 * split.count():
             break
         open_rows = heads
+    if dealt_clusters.isEmpty():
+        return links
     # What is still apart from the largest group of a split cluster meets every block of it.
     groups = connected(links)
-    placed = clusters.join(split.select("cluster").distinct(), "cluster").join(
+    placed = clusters.join(dealt_clusters, "cluster").join(
         groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "part", F.coalesce("component", "doc_id"))
     largest = placed.groupBy("cluster", "part").count().groupBy("cluster").agg(
@@ -255,6 +260,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int, block_sh
     placed = staged(placed.join(largest, "cluster").join(
         clusters.groupBy("cluster").agg(F.ceil(2 * F.sum("n_shingles") / block_shingles).alias("blocks")), "cluster"), "placed")
     apart = placed.where("part != main")
+    if apart.isEmpty():
+        return links
     parts = apart.groupBy("cluster").agg(F.ceil(2 * F.sum("n_shingles") / block_shingles).alias("parts"))
     luck = "pmod(xxhash64(doc_id), {})"
     rows = placed.join(parts, "cluster").selectExpr(
