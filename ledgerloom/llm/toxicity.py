@@ -133,13 +133,14 @@ def restored_features(texts: list[bytes], decoder: Decoder) -> tuple[np.ndarray,
         while len(rows):
             rows = rows[(inner[rows] < outer[rows]) & ~_CORE[raw[edge[rows] - (step < 0)]]]
             edge[rows] += step
-    # Suspicious: a letter beside a look-alike, or three equal letters in a row.
+    # Suspicious: a letter beside a look-alike, three equal letters in a row, or a single letter between separators.
     odd = np.zeros(len(raw), bool)
     odd[:-1] = (kind[:-1] + kind[1:] == 3) & (kind[:-1] * kind[1:] == 2)
     odd[:-2] |= (raw[:-2] == raw[1:-1]) & (raw[1:-1] == raw[2:]) & (kind[:-2] == 1) & (raw[:-2] < 128)
+    odd[1:-1] |= (kind[:-2] == 3) & (kind[1:-1] == 1) & (kind[2:] == 3)
     places = np.flatnonzero(odd)
-    at = np.searchsorted(inner, places, "right") - 1
-    suspects = np.unique(at[(at >= 0) & (places < outer[np.maximum(at, 0)])])
+    at = np.searchsorted(starts, places, "right") - 1  # a look-alike may stand before the trimmed word
+    suspects = np.unique(at[(at >= 0) & (places < ends[np.maximum(at, 0)])])
     texts_of = np.repeat(np.arange(len(texts)), np.diff(first))
     added: list[tuple[int, bytes]] = []
     for i in suspects.tolist():

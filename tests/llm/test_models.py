@@ -35,6 +35,17 @@ def test_disguised_words_are_restored(spark):
     assert [decoder.restore(w) for w in ("1d10t", "loooser", "$tup!d", "m.o.r.o.n")] == ["idiot", "loser", "stupid", "moron"]
 
 
+def test_disguised_words_count_in_whole_texts(spark):
+    """Mild insults, disguised for the test."""
+    text = "the idiot and the loser had a stupid idea about the moron " * 50
+    decoder = toxicity.Decoder.fit(toxicity.letter_counts(spark.createDataFrame([(text,)], "text string")).toPandas())
+    features = np.unique(toxicity.restored_features([b"idiot stupid moron"], decoder)[0])
+    model = toxicity.ToxicityModel(decoder, features, np.ones(len(features)))
+    for plain, disguised in (("moron", "m.o.r.o.n"), ("idiot", "i-d-i-o-t"), ("idiot", "(i*d*i*o*t)"), ("stupid", "$tupid"),
+                             ("stupid", "s_t_u_p_i_d!"), ("idiot", "1diot"), ("moron", "m'o'r'o'n")):
+        assert model.score([f"had a {disguised} idea"]) == model.score([f"had a {plain} idea"]) > model.score(["had a new idea"])
+
+
 def test_vector_links_equal_brute_force(spark):
     luck = np.random.default_rng(1)
     centres = luck.normal(size=(60, 16))
