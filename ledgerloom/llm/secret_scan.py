@@ -61,8 +61,9 @@ def below_normal(z: Column) -> Column:
 
 def randomness(value: Column) -> Column:
     """Chance that random characters of the inferred encoding look as uneven as ``value`` in the worst of three tests."""
-    alphabet = (F.when(value.rlike("^[0-9a-f]+$"), BASE16).when(value.rlike("^[A-Z2-7]+$"), BASE32).otherwise(BASE64))
-    token = F.translate(value, "-_", "+/")
+    base16 = value.rlike("^[0-9A-Fa-f]+$")
+    alphabet = F.when(base16, BASE16).when(value.rlike("^[A-Z2-7]+$"), BASE32).otherwise(BASE64)
+    token = F.when(base16, F.lower(value)).otherwise(F.translate(value, "-_", "+/"))
     letters = F.filter(F.split(token, ""), lambda c: c != "")
     codes = F.transform(letters, lambda c: F.instr(alphabet, c) - 1)
     held = F.array(F.struct(codes.alias("codes"), F.char_length(alphabet).cast("double").alias("size")))
