@@ -5,6 +5,8 @@ reference index is spread over the cluster: a stretch of text is filed under the
 smallest five-word hash inside each of its 20-word windows, so equal windows
 always meet in one block, wherever they come from.  Stretches filed under a
 hash that occurs once have no copy and are dropped before any window is sent.
+Windows around a very common phrase are filed by their own hash instead, as only
+equal ones need to meet.
 Where a block holds an earlier copy, consecutive windows with consecutive sources
 form one factor.  Windows across factor boundaries are looked up like all others, so a
 passage pieced together from two sources goes only if it occurs as a whole.
@@ -19,11 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import hash_words, mix, read_table, split_words, text_slices, whole_groups, window_hashes
+from ledgerloom.llm.common import hash_words, mix, read_table, split_words, staged, text_slices, whole_groups, window_hashes
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 5
 SLICE_BYTES = 8_000_000
+CROWDED_PLACES = 50_000  # each files up to 16 windows
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 FACTORS = "anchor long, doc_id long, start int, words int, hashes binary, source_id long, source_start int"
 
@@ -62,8 +65,11 @@ class Stretch:
                               & (self.grams > 0))
 
 
-def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """Per document the positions of filing hashes that occur more than once in the corpus: ``doc_id``, ``places``."""
+def repeated_anchors(docs: DataFrame, window: int, crowded_places: int) -> tuple[DataFrame, DataFrame]:
+    """Filing hashes that occur more than once in the corpus, and those with more than ``crowded_places`` places.
+
+    The first table holds their positions per document (``doc_id``, ``places``), the second the hashes (``anchor``).
+    """
 
     def file(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -74,30 +80,43 @@ def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
                 value, at, count = np.unique(text.grams[place], return_inverse=True, return_counts=True)
                 owner = text.owner[place]
                 rows = pd.DataFrame({"anchor": text.grams[place].view(np.int64), "doc_id": text.doc_ids[owner],
-                                     "place": (place - text.first[owner]).astype(np.int32), "known": False})
+                                     "place": (place - text.first[owner]).astype(np.int32), "known": False, "n": count[at]})
                 # Repeated within this slice: one row asks for the other slices, the rest is settled here.
                 again = count[at] > 1
                 first = np.zeros(len(place), bool)
                 first[np.unique(at, return_index=True)[1]] = True
-                settled = rows[again].assign(known=True)
+                settled = rows[again].assign(known=True, n=0)
                 settled["anchor"] = mix(np.flatnonzero(again).astype(np.uint64) + value[at[again]]).view(np.int64)
                 yield pd.concat([rows[first], settled])
 
     def repeated(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None  # the last row may still find its equal in the next batch
+        held = None  # the last row may still find its equal in the next batch; it carries the count of its hash
         for frame in frames:
+            if frame.empty:
+                continue
             if held is not None:
                 frame = pd.concat([held, frame], ignore_index=True)
             key, known = frame["anchor"].to_numpy(), frame["known"].to_numpy()
             same = np.flatnonzero((key[1:] == key[:-1]))
             found = known.copy()
             found[same] = found[same + 1] = True
-            yield frame[found][["doc_id", "place"]]
-            held = frame.iloc[-1:]
+            yield frame[found][["doc_id", "place"]].rename(columns={"doc_id": "id"})
+            starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            total = np.add.reduceat(frame["n"].to_numpy(), starts)
+            yield crowded(key[starts[:-1]], total[:-1])
+            held = frame.iloc[-1:].assign(n=total[-1])
+        if held is not None:
+            yield crowded(held["anchor"].to_numpy(), held["n"].to_numpy())
+
+    def crowded(anchor: np.ndarray, total: np.ndarray) -> pd.DataFrame:
+        """Crowded hashes, told from documents by a place below zero."""
+        return pd.DataFrame({"id": anchor[total > crowded_places], "place": np.int32(-1)})
 
-    filed = docs.select("doc_id", "text").mapInPandas(file, "anchor long, doc_id long, place int, known boolean")
-    return (filed.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(repeated, "doc_id long, place int")
-            .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+    filed = docs.select("doc_id", "text").mapInPandas(file, "anchor long, doc_id long, place int, known boolean, n long")
+    found = staged(filed.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(repeated, "id long, place int"),
+                   "repeated-anchors")
+    places = found.where("place >= 0").groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("place").alias("places"))
+    return places, staged(found.where("place < 0").select(F.col("id").alias("anchor")), "crowded-anchors")
 
 
 def earlier_copies(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -128,15 +147,8 @@ def with_id(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL")
 
 
-def find_factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Passages of at least ``window`` words that also start earlier in the corpus.
-
-    One row per factor: ``doc_id``, ``start`` and ``words`` in words, and where
-    its copy begins (``source_id``, ``source_start``).  Earlier means a smaller
-    doc_id, or an earlier start in the same document; copies may overlap.
-    Rows that repeat a doc_id count as one document.
-    """
-    known = with_id(docs)
+def filed_windows(known: DataFrame, window: int, crowded_places: int) -> DataFrame:
+    """Factors settled within a slice, and runs of windows (``hashes``) that still ask the other slices under ``anchor``."""
 
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -167,6 +179,27 @@ def find_factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                                     "hashes": [blob[8 * a:8 * b] for a, b in zip(first.tolist(), ends.tolist())],
                                     "source_id": 0, "source_start": 0})
 
+    places, crowded = repeated_anchors(known, window, crowded_places)
+    asked = known.join(places, "doc_id").mapInPandas(look_up, FACTORS)
+    one = "substring(hashes, 8 * i + 1, 8)"
+    runs = F.expr(f"""IF(crowded AND hashes IS NOT NULL,
+        transform(sequence(0, CAST(length(hashes) / 8 AS int) - 1),
+                  i -> struct(xxhash64({one}) AS anchor, start + i AS start, {one} AS hashes)),
+        array(struct(anchor, start, hashes)))""")
+    return asked.join(crowded.withColumn("crowded", F.lit(True)), "anchor", "left").select(
+        "doc_id", "words", "source_id", "source_start", F.explode(runs).alias("run")).select(
+        "run.anchor", "doc_id", "run.start", "words", "run.hashes", "source_id", "source_start")
+
+
+def find_factors(docs: DataFrame, window: int = WINDOW_WORDS, crowded_places: int = CROWDED_PLACES) -> DataFrame:
+    """Passages of at least ``window`` words that also start earlier in the corpus.
+
+    One row per factor: ``doc_id``, ``start`` and ``words`` in words, and where
+    its copy begins (``source_id``, ``source_start``).  Earlier means a smaller
+    doc_id, or an earlier start in the same document; copies may overlap.
+    Rows that repeat a doc_id count as one document.
+    """
+
     def resolve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, "anchor"):
             settled = frame["hashes"].isna()
@@ -181,12 +214,12 @@ def find_factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 yield factor_rows(doc, start, earlier_copies(hashes, doc, start), hashes, window)
 
     columns = [c.split()[0] for c in FACTORS.split(", ")]
-    asked = known.join(repeated_anchors(known, window), "doc_id").mapInPandas(look_up, FACTORS)
+    asked = filed_windows(with_id(docs), window, crowded_places)
     found = asked.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(resolve, FACTORS)
     return found.select(*(c for c in columns if c not in ("anchor", "hashes")))
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, crowded_places: int = CROWDED_PLACES) -> DataFrame:
     """Remove the words of all copied passages: ``doc_id``, ``kept_text``, ``n_words`` and ``n_removed``.
 
     Kept words are joined by single blanks.  A null or empty text has no words.
@@ -212,7 +245,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
                 yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[begin:begin + len(part)].to_numpy(), "kept_text": texts,
                                     "n_words": words, "n_removed": removed})
 
-    factors = find_factors(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias("factors"))
+    factors = find_factors(docs, window, crowded_places).groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias("factors"))
     nothing = F.lit(None).cast(factors.schema["factors"].dataType)
     whole = docs.select("doc_id", "text").where("doc_id IS NULL").withColumn("factors", nothing)
     schema = "doc_id long, kept_text string, n_words long, n_removed long"
