@@ -26,7 +26,6 @@ from ledgerloom.llm.common import read_table
 WINDOW = 2048
 SHARD_TOKENS = 1_500_000
 END_ID = 1
-QUERY_TERMS = 24
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, seed_doc_id long")
 
@@ -101,18 +100,27 @@ class Shard:
         saturated = count * 2.2 / (count + 1.2 * (0.25 + 0.75 * size[owner] / size.mean()))
         self.owner, self.weight = owner[order], (saturated * self.idf[term])[order].astype(np.float32)
         self.terms = terms
+        # Terms of more than an eighth of the pieces have a row of weights each, which adds up faster than a list.
+        common = np.flatnonzero(frequency > len(pieces) / 8)
+        self.row = np.full(len(frequency), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(pieces)), np.float32)
+        for row, t in enumerate(common.tolist()):
+            run = slice(self.first[t], self.first[t + 1])
+            self.rows[row, self.owner[run]] = self.weight[run]
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Unused pieces that share the seed's rarest repeated terms, best first."""
+        """Unused pieces that share any term with the seed, best first."""
         terms = self.terms[seed]
         shared = terms[self.frequency[terms] > 1]
-        if len(shared) > QUERY_TERMS:
-            shared = shared[np.argpartition(-self.idf[shared], QUERY_TERMS)[:QUERY_TERMS]]
         if not len(shared):
             return np.empty(0, np.int64)
-        runs = [slice(self.first[t], self.first[t + 1]) for t in shared]
-        owner = np.concatenate([self.owner[r] for r in runs])
-        score = np.bincount(owner, np.concatenate([self.weight[r] for r in runs]), len(self.pieces))
+        row = self.row[shared]
+        score = self.rows[row[row >= 0]].sum(0)
+        runs = [slice(self.first[t], self.first[t + 1]) for t in shared[row < 0]]
+        if runs:
+            owner = np.concatenate([self.owner[r] for r in runs])
+            score = score + np.bincount(owner, np.concatenate([self.weight[r] for r in runs]), len(self.pieces))
         found = np.flatnonzero((score > 0) & self.unused)
         return found[np.argsort(-score[found], kind="stable")]
 
