@@ -58,6 +58,7 @@ class FactStore:
         self.facts_path = f"{self.root}/facts"
         self.dates_path = f"{self.root}/dates"
         self.state_path = f"{self.root}/load_state"
+        self.checksums_path = f"{self.root}/checksums"
 
     # -- reading -------------------------------------------------------------
     def has_facts(self) -> bool:
@@ -76,7 +77,15 @@ class FactStore:
         cols = ["fact_acct_id", "status"] + (["id_block"] if with_block else [])
         return self.spark.read.parquet(self.state_path).select(*cols)
 
+    def checksums(self) -> DataFrame | None:
+        """Checksums per block of postings from the last comparison with the ledger."""
+        found = path_exists(self.spark, f"{self.checksums_path}/_SUCCESS")
+        return self.spark.read.parquet(self.checksums_path) if found else None
+
     # -- whole writes --------------------------------------------------------
+    def write_checksums(self, sums: DataFrame) -> None:
+        sums.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.checksums_path)
+
     def write_facts(self, facts: DataFrame) -> None:
         laid_out(facts, "acct_month", "account_id").write.mode("overwrite").partitionBy("acct_month") \
             .parquet(self.facts_path)
