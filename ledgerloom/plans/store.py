@@ -28,6 +28,9 @@ from ledgerloom.operators.joins import update_from
 # claiming or requeueing the lowest ids rewrites only the blocks holding them.
 STATE_BLOCK = 1 << 20
 
+# Size of a fact file that scans well.
+TARGET_FILE_BYTES = 128 << 20
+
 
 def state_block(id_col: str = "fact_acct_id"):
     return F.floor(F.col(id_col) / F.lit(STATE_BLOCK)).cast("bigint")
@@ -59,6 +62,7 @@ class FactStore:
         self.dates_path = f"{self.root}/dates"
         self.state_path = f"{self.root}/load_state"
         self.checksums_path = f"{self.root}/checksums"
+        self.arriving_path = f"{self.root}/arriving"
 
     # -- reading -------------------------------------------------------------
     def has_facts(self) -> bool:
@@ -82,7 +86,15 @@ class FactStore:
         found = path_exists(self.spark, f"{self.checksums_path}/_SUCCESS")
         return self.spark.read.parquet(self.checksums_path) if found else None
 
+    def arriving(self) -> DataFrame | None:
+        """Ids that the last stream batch was about to load."""
+        found = path_exists(self.spark, f"{self.arriving_path}/_SUCCESS")
+        return self.spark.read.parquet(self.arriving_path) if found else None
+
     # -- whole writes --------------------------------------------------------
+    def write_arriving(self, ids: DataFrame) -> None:
+        ids.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.arriving_path)
+
     def write_checksums(self, sums: DataFrame) -> None:
         sums.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.checksums_path)
 
@@ -111,6 +123,23 @@ class FactStore:
             facts = facts.where(F.col("acct_month").isin(months))
         self._replace(facts, self.facts_path, "acct_month", "account_id")
 
+    def crowded_months(self, target_bytes: int = TARGET_FILE_BYTES, spare: int = 8) -> list:
+        """Months held in over ``spare`` files more than their size asks for.
+
+        Files and sizes come from the metadata that Spark adds to each row; no column is read.
+        """
+        files = self.facts().select("acct_month", "_metadata.file_path", "_metadata.file_size").distinct()
+        months = files.groupBy("acct_month").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+        return [row[0] for row in months.where(
+            F.col("files") > F.ceil(F.col("bytes") / target_bytes) + spare).select("acct_month").collect()]
+
+    def merge_small_files(self, target_bytes: int = TARGET_FILE_BYTES, spare: int = 8) -> list:
+        """Compact the crowded months, and only those; returns them."""
+        months = self.crowded_months(target_bytes, spare) if self.has_facts() else []
+        if months:
+            self.compact_months(months)
+        return months
+
     def write_dates(self, dates: DataFrame, append: bool = False) -> None:
         dates.write.mode("append" if append else "overwrite").parquet(self.dates_path)
 

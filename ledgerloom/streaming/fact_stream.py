@@ -5,17 +5,17 @@ by time, so a posting dated months before it arrives is loaded like any
 other.  Each micro-batch is handled by ``foreachBatch``:
 
 1. conform the batch to the posting contract and drop repeats inside it;
-2. drop postings whose id is already in the fact table - only the months the
-   batch touches are read, through partition pruning - so a replayed file or
-   a batch retried after a failure adds nothing;
-3. extend the date dimension with the batch's new days;
-4. decode and enrich the postings and append them to their month partitions,
-   and append their load state;
-5. add the load state of any posting that an interrupted attempt left without
-   one, which the retry can no longer tell from the facts.
+2. drop postings that the load state calls loaded.  The load state is kept by
+   blocks of ids, and only the blocks of the batch are read, so a batch of
+   new postings that are dated in many months reads none of those months;
+3. note the ids about to be loaded, and drop those that the last attempt noted
+   and had already written when it broke off;
+4. extend the date dimension with the batch's new days;
+5. decode and enrich the postings and append them to their month partitions;
+6. mark them loaded.
 
-Progress lives in the query's checkpoint; the fact table itself is the
-record of what was loaded, which makes the sink idempotent.
+Progress lives in the query's checkpoint; the load state is the record of what
+was loaded, which makes the sink idempotent.
 """
 
 from __future__ import annotations
@@ -33,45 +33,57 @@ from ledgerloom.sources.tables import ErpTables, conform
 
 
 def load_new_postings(tables: ErpTables, store: FactStore, arrived: DataFrame) -> int:
-    """Append the postings of ``arrived`` that the fact table lacks; returns how many."""
-    postings = conform(arrived, FACT_ACCT, "fact_acct").distinct()
-    postings = postings.withColumn("_month", month_key(accounting_day("dateacct")))
-    postings = postings.persist()
+    """Append the postings of ``arrived`` that are not loaded yet; returns how many."""
+    postings = conform(arrived, FACT_ACCT, "fact_acct").distinct().persist()
     try:
-        months = [r[0] for r in postings.select("_month").distinct().collect()]
-        if not months:
-            return 0
-        arrived_ids = postings.select("fact_acct_id")
-        if store.has_facts():
-            loaded = store.facts().where(F.col("acct_month").isin(months)).select("fact_acct_id")
-            postings = postings.join(loaded, "fact_acct_id", "left_anti")
-        new = postings.drop("_month").persist()
-        try:
-            count = new.count()
-            if count == 0:
-                _complete_state(store, arrived_ids)
-                return 0
-            write_dates_for(store, posting_days(new.select("dateacct")))
-            view = (fact_view(tables, new).withColumn("accountingfactsstatus", F.lit("U"))
-                    .withColumn("datedimension_id", F.lit(None).cast("bigint")))
-            facts = link_dates(view, store.dates())
-            store.append_facts(facts)
-            _complete_state(store, arrived_ids)
-            return count
-        finally:
-            new.unpersist()
+        state = _state_of(store, postings.select("fact_acct_id")).persist()
+        new = postings.join(state.where("status = 'U'"), "fact_acct_id", "left_anti").persist()
+        count = 0
+        if not new.isEmpty():
+            count = _append_new(tables, store, new, state)
+            ids = new.select("fact_acct_id", F.lit("U").alias("status"))
+            store.append_state(ids.join(state, "fact_acct_id", "left_anti"))
+            store.apply_state_changes(ids.join(state, "fact_acct_id", "left_semi"))
+        new.unpersist()
+        state.unpersist()
+        return count
     finally:
         postings.unpersist()
 
 
-def _complete_state(store: FactStore, ids: DataFrame) -> None:
-    """Mark the postings of a batch loaded that have no load state yet."""
-    missing = ids.distinct()
-    if store.has_state():
-        blocks = [row[0] for row in missing.select(state_block()).distinct().collect()]
-        known = store.state(with_block=True).where(F.col("id_block").isin(blocks))
-        missing = missing.join(known.select("fact_acct_id"), "fact_acct_id", "left_anti")
-    store.append_state(missing.select("fact_acct_id", F.lit("U").alias("status")))
+def _state_of(store: FactStore, ids: DataFrame) -> DataFrame:
+    """Load state of the postings in ``ids`` that have one, from the blocks that hold these ids."""
+    if not store.has_state():
+        return ids.select("fact_acct_id", F.lit(None).cast("string").alias("status")).where(F.lit(False))
+    blocks = [row[0] for row in ids.select(state_block()).distinct().collect()]
+    return store.state(with_block=True).where(F.col("id_block").isin(blocks)).select("fact_acct_id", "status").join(
+        ids, "fact_acct_id", "left_semi")
+
+
+def _append_new(tables: ErpTables, store: FactStore, new: DataFrame, state: DataFrame) -> int:
+    """Append the facts of ``new``, without those that an interrupted attempt or refresh has already written."""
+    batch_ids = new.select("fact_acct_id")
+    doubtful = state.where("status = 'P'").select("fact_acct_id")
+    noted = store.arriving()
+    if noted is not None:
+        doubtful = doubtful.unionByName(noted).distinct()
+    doubtful = new.join(doubtful, "fact_acct_id", "left_semi").select(
+        "fact_acct_id", month_key(accounting_day("dateacct")).alias("acct_month")).persist()
+    if store.has_facts() and not doubtful.isEmpty():
+        months = [row[0] for row in doubtful.select("acct_month").distinct().collect()]
+        written = store.facts().where(F.col("acct_month").isin(months)).select("fact_acct_id")
+        new = new.join(doubtful.join(written, "fact_acct_id", "left_semi").select("fact_acct_id"), "fact_acct_id", "left_anti")
+    new = new.persist()
+    count = new.count()
+    doubtful.unpersist()
+    if count:
+        store.write_arriving(batch_ids)
+        write_dates_for(store, posting_days(new.select("dateacct")))
+        view = (fact_view(tables, new).withColumn("accountingfactsstatus", F.lit("U"))
+                .withColumn("datedimension_id", F.lit(None).cast("bigint")))
+        store.append_facts(link_dates(view, store.dates()))
+    new.unpersist()
+    return count
 
 
 def start_fact_stream(spark: SparkSession, tables: ErpTables, source_dir: str, store: FactStore,

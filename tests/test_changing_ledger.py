@@ -66,6 +66,17 @@ def test_retried_stream_batch_completes_the_load_state(spark, tiny, monkeypatch)
     assert ids == sorted(r[0] for r in store.state().select("fact_acct_id").collect()) and len(ids) == len(set(ids))
 
 
+def test_stream_recognises_loaded_postings_by_id(spark, tiny, monkeypatch):
+    tables, store = ErpTables(spark, tiny), store_of(spark, "replay")
+    first, second = tables.fact_acct.where("fact_acct_id % 2 = 0"), tables.fact_acct.where("fact_acct_id % 2 = 1")
+    load_new_postings(tables, store, first)
+    with monkeypatch.context() as patch:  # postings of every month, without a look at the facts
+        patch.setattr(FactStore, "facts", lambda _: (_ for _ in ()).throw(AssertionError("fact table read")))
+        assert load_new_postings(tables, store, second) == second.select("fact_acct_id").distinct().count()
+        assert load_new_postings(tables, store, tables.fact_acct) == 0
+    assert facts_of(store.facts()) == facts_of(accounting_facts(tables))
+
+
 def test_every_document_key_of_a_fact_has_a_member(spark, sf001):
     facts = accounting_facts(ErpTables(spark, sf001))
     for key, members in {"c_payment_id": dims.payment_dimension, "c_invoiceline_id": dims.invoice_line_dimension}.items():

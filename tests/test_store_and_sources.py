@@ -80,9 +80,11 @@ def test_compaction_keeps_rows_and_merges_files(spark, tiny):
     for _ in range(3):
         mt.refresh(tables, store, batch_size=900)
     before = len(store.facts().inputFiles())
-    store.compact_months()
+    several = store.crowded_months(spare=0)
+    assert several and not store.merge_small_files(spare=10)
+    assert sorted(store.merge_small_files(spare=0)) == sorted(several)
     assert rows_of_spark(store.facts().select(*FACT_OUTPUT_COLUMNS)) == expected
-    assert len(store.facts().inputFiles()) <= before
+    assert len(store.facts().inputFiles()) < before and store.crowded_months(spare=0) == []
 
 
 def test_date_keys_of_existing_days_never_change(spark, tiny):
