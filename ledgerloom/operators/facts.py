@@ -21,9 +21,8 @@ postings bypass both shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerloom.functions.calendar import accounting_day, month_key
 from ledgerloom.operators.joins import spread_nulls
@@ -50,6 +49,19 @@ DOCUMENT_TABLES = {
     JOURNAL: "GL_Journal",
 }
 
+
+class DocumentTypes(dict):
+    """The ids that a ledger gives to the document types, by their usual ids above.
+
+    Types it doesn't list keep their usual id.
+    """
+
+    def __missing__(self, usual: int) -> int:
+        return usual
+
+
+USUAL_TYPES = DocumentTypes()
+
 # Typed document keys: (fact column, document type, ledger column it comes from).
 DOCUMENT_KEYS = [
     ("m_matchinv_id", INVOICE_MATCH, "record_id"),
@@ -79,17 +91,24 @@ PLACEHOLDER_ID = 100
 DEFAULTED_KEYS = ("c_payment_id", "c_invoice_id", "c_bpartner_id")
 
 
-def document_tables(spark: SparkSession) -> DataFrame:
-    """``(ad_table_id, tablename)`` of the decoded document types."""
-    schema = T.StructType([T.StructField("ad_table_id", T.LongType()),
-                           T.StructField("tablename", T.StringType())])
-    return spark.createDataFrame(sorted(DOCUMENT_TABLES.items()), schema)
+def read_document_types(documents: DataFrame) -> DocumentTypes:
+    """The type ids of a ledger whose ``documents`` name the ERP table of their type.
+
+    Two ids for one table are an error.
+    """
+    usual = {name: table_id for table_id, name in DOCUMENT_TABLES.items()}
+    types = DocumentTypes()
+    named = documents.where(F.col("tablename").isin(*usual)).select("ad_table_id", "tablename").distinct()
+    for row in named.collect():  # one row per document type
+        if types.setdefault(usual[row.tablename], row.ad_table_id) != row.ad_table_id:
+            raise ValueError(f"document type {row.tablename} has several ids")
+    return types
 
 
-def decode_document_keys(ledger: DataFrame) -> DataFrame:
+def decode_document_keys(ledger: DataFrame, types: DocumentTypes = USUAL_TYPES) -> DataFrame:
     """Add the sixteen typed document keys; keys of other types are NULL."""
     t = F.col("ad_table_id")
-    return ledger.select("*", *[F.when(t == F.lit(tid), F.col(src)).cast("bigint").alias(key)
+    return ledger.select("*", *[F.when(t == F.lit(types[tid]), F.col(src)).cast("bigint").alias(key)
                                 for key, tid, src in DOCUMENT_KEYS])
 
 
@@ -120,7 +139,7 @@ def attach_status_key(df: DataFrame, statuses: DataFrame, status_col: str = "doc
 
 
 def enrichment_lookup(allocation_lines: DataFrame, matches: DataFrame, invoices: DataFrame,
-                      statuses: DataFrame, bank_lines: DataFrame) -> DataFrame:
+                      statuses: DataFrame, bank_lines: DataFrame, types: DocumentTypes = USUAL_TYPES) -> DataFrame:
     """One lookup row per enrichable document, keyed by ``(ad_table_id, enrich_key)``.
 
     * allocation line with a payment or an invoice: both values, NULLs included;
@@ -131,7 +150,7 @@ def enrichment_lookup(allocation_lines: DataFrame, matches: DataFrame, invoices:
     null_text = F.lit(None).cast("string")
     alloc = (allocation_lines
              .where(F.col("c_payment_id").isNotNull() | F.col("c_invoice_id").isNotNull())
-             .select(F.lit(ALLOCATION).cast("bigint").alias("ad_table_id"),
+             .select(F.lit(types[ALLOCATION]).cast("bigint").alias("ad_table_id"),
                      F.col("c_allocationline_id").alias("enrich_key"),
                      F.col("c_payment_id").alias("new_payment"), F.col("c_invoice_id").alias("new_invoice"),
                      null_id.alias("new_invoiceline"), null_text.alias("new_docstatus"),
@@ -140,13 +159,13 @@ def enrichment_lookup(allocation_lines: DataFrame, matches: DataFrame, invoices:
     st = statuses.select("status_value", "status_key")
     match = (matches.join(inv, matches["c_invoice_id"] == inv["_inv"])
              .join(st, F.col("_inv_status") == st["status_value"])
-             .select(F.lit(INVOICE_MATCH).cast("bigint").alias("ad_table_id"),
+             .select(F.lit(types[INVOICE_MATCH]).cast("bigint").alias("ad_table_id"),
                      F.col("m_matchinv_id").alias("enrich_key"),
                      null_id.alias("new_payment"), F.col("c_invoice_id").alias("new_invoice"),
                      F.col("c_invoiceline_id").alias("new_invoiceline"),
                      F.col("_inv_status").alias("new_docstatus"),
                      F.col("status_key").alias("new_status_key")))
-    bank = bank_lines.select(F.lit(BANK_STATEMENT).cast("bigint").alias("ad_table_id"),
+    bank = bank_lines.select(F.lit(types[BANK_STATEMENT]).cast("bigint").alias("ad_table_id"),
                              F.col("c_bankstatementline_id").alias("enrich_key"),
                              F.col("c_payment_id").alias("new_payment"), null_id.alias("new_invoice"),
                              null_id.alias("new_invoiceline"), null_text.alias("new_docstatus"),
@@ -169,14 +188,14 @@ def bank_line_references(bank_lines: DataFrame) -> DataFrame:
             .select("ref_id", "_r.ref_payment", "_r.ref_partner"))
 
 
-def _enrich_key() -> Column:
+def _enrich_key(types: DocumentTypes) -> Column:
     t = F.col("ad_table_id")
-    return (F.when(t == ALLOCATION, F.col("c_allocationline_id"))
-            .when(t == INVOICE_MATCH, F.col("m_matchinv_id"))
-            .when(t == BANK_STATEMENT, F.col("c_bankstatementline_id")))
+    return (F.when(t == types[ALLOCATION], F.col("c_allocationline_id"))
+            .when(t == types[INVOICE_MATCH], F.col("m_matchinv_id"))
+            .when(t == types[BANK_STATEMENT], F.col("c_bankstatementline_id")))
 
 
-def enrich(facts: DataFrame, lookup: DataFrame, refs: DataFrame) -> DataFrame:
+def enrich(facts: DataFrame, lookup: DataFrame, refs: DataFrame, types: DocumentTypes = USUAL_TYPES) -> DataFrame:
     """Apply allocation, match and bank enrichment to decoded, defaulted facts.
 
     Postings of the other types skip both joins; the rest join the lookup on
@@ -185,19 +204,19 @@ def enrich(facts: DataFrame, lookup: DataFrame, refs: DataFrame) -> DataFrame:
     plan at scale has no NULL hot spot.
     """
     cols = facts.columns
-    enrichable = F.col("ad_table_id").isin(ALLOCATION, INVOICE_MATCH, BANK_STATEMENT)
+    enrichable = F.col("ad_table_id").isin(*[types[t] for t in (ALLOCATION, INVOICE_MATCH, BANK_STATEMENT)])
     rest = facts.where(~enrichable)
-    work = facts.where(enrichable).withColumn("_ek", spread_nulls(_enrich_key(), F.col("fact_acct_id")))
+    work = facts.where(enrichable).withColumn("_ek", spread_nulls(_enrich_key(types), F.col("fact_acct_id")))
     lk = lookup.withColumnRenamed("ad_table_id", "_lt").withColumnRenamed("enrich_key", "_ek")
     work = work.join(lk, (work["ad_table_id"] == lk["_lt"]) & (work["_ek"] == lk["_ek"]), "left").drop(lk["_ek"])
-    ref_key = F.when(F.col("ad_table_id") == BANK_STATEMENT, F.col("c_bankstatementline_ref_id"))
+    ref_key = F.when(F.col("ad_table_id") == types[BANK_STATEMENT], F.col("c_bankstatementline_ref_id"))
     work = work.withColumn("_rk", spread_nulls(ref_key, F.col("fact_acct_id")))
     work = work.join(refs, work["_rk"] == refs["ref_id"], "left")
     t = F.col("ad_table_id")
     hit = F.col("_hit").isNotNull()
-    is_alloc = hit & (t == ALLOCATION)
-    is_match = hit & (t == INVOICE_MATCH)
-    is_bank = hit & (t == BANK_STATEMENT)
+    is_alloc = hit & (t == types[ALLOCATION])
+    is_match = hit & (t == types[INVOICE_MATCH])
+    is_bank = hit & (t == types[BANK_STATEMENT])
     updates = {
         "c_payment_id": F.when(is_alloc, F.col("new_payment"))
                          .when(is_bank, F.coalesce(F.col("ref_payment"), F.col("new_payment")))
@@ -211,14 +230,15 @@ def enrich(facts: DataFrame, lookup: DataFrame, refs: DataFrame) -> DataFrame:
     return rest.unionByName(work)
 
 
-def fact_rows(ledger: DataFrame, statuses: DataFrame, lookup: DataFrame, refs: DataFrame) -> DataFrame:
+def fact_rows(ledger: DataFrame, statuses: DataFrame, lookup: DataFrame, refs: DataFrame,
+              types: DocumentTypes = USUAL_TYPES) -> DataFrame:
     """Ledger postings to fact rows: keys, defaults, status key, enrichment, day and month.
 
     ``ledger`` must already hold one row per posting.
     """
-    decoded = default_keys(decode_document_keys(ledger))
+    decoded = default_keys(decode_document_keys(ledger, types))
     keyed = attach_status_key(decoded, statuses)
-    enriched = enrich(keyed, lookup, refs)
+    enriched = enrich(keyed, lookup, refs, types)
     day = accounting_day("dateacct")
     return enriched.withColumn("date_acct", day).withColumn("acct_month", month_key(day))
 

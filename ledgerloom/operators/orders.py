@@ -97,3 +97,11 @@ def partner_product_terms(lines: DataFrame, products: DataFrame, overrides: Data
                       F.coalesce("_own_no", "_value").alias("productvalue"),
                       F.coalesce("_own_name", "_name").alias("productname"),
                       F.coalesce("_own_upc", "_upc").alias("ean"))
+
+
+def setting(settings: DataFrame, name: str) -> Column:
+    """The setting ``name`` (of columns ``name`` and ``value``) as a whole number.
+
+    Null if it is missing.  Two rows of that name or a value that is no number fail the query.
+    """
+    return settings.where(F.col("name") == name).select(F.col("value").cast("bigint")).scalar()

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import accounting_day
+from ledgerloom.functions.calendar import accounting_day, month_key
 from ledgerloom.operators.facts import INVOICE, PAYMENT
 from ledgerloom.operators.joins import spread_nulls
 from ledgerloom.plans import dimension_tables as dims
+from ledgerloom.plans.store import laid_out
+from ledgerloom.session import new_work_dir
 from ledgerloom.sources.tables import ErpTables, erp_job, ledger
 
 
@@ -36,8 +38,7 @@ def account_statement(tables: ErpTables) -> DataFrame:
         "credit", "debit", (F.col("opening") + F.col("moved")).cast("decimal(35,6)").alias("balance"))
 
 
-@erp_job
-def export_labelled_facts(tables: ErpTables) -> DataFrame:
+def labelled_facts(tables: ErpTables) -> DataFrame:
     """Every posting with the labels of the members that its own keys name; a missing member leaves its label null."""
     facts = ledger(tables, ["ad_table_id", "record_id", "account_id", "c_activity_id", "c_bpartner_id", "m_product_id",
                             "c_period_id", "docstatus", "dateacct", "amtacctcr", "amtacctdr"])
@@ -53,15 +54,29 @@ def export_labelled_facts(tables: ErpTables) -> DataFrame:
     for job, key, member_key, labels in members:
         table = job.on_tables(tables).select(F.col(member_key).alias("_key"), *[F.col(c).alias(n) for n, c in labels.items()])
         facts = facts.join(table, facts[key] == table["_key"], "left").drop("_key")
-    documents = tables.ledger_document.where(F.col("ad_table_id").isin(INVOICE, PAYMENT)).select(
+    named_types = [tables.types[INVOICE], tables.types[PAYMENT]]
+    documents = tables.ledger_document.where(F.col("ad_table_id").isin(*named_types)).select(
         F.col("ad_table_id").alias("_type"), F.col("document_id").alias("_document"),
         dims.numbered_label("document_id").alias("_label"))
-    named = F.when(F.col("ad_table_id").isin(INVOICE, PAYMENT), F.col("record_id"))
+    named = F.when(F.col("ad_table_id").isin(*named_types), F.col("record_id"))
     facts = facts.withColumn("_record", spread_nulls(named, F.col("fact_acct_id")))
     facts = facts.join(documents, (F.col("_record") == F.col("_document")) & (F.col("ad_table_id") == F.col("_type")), "left")
-    label_of = lambda table_id: F.when(F.col("ad_table_id") == table_id, F.col("_label"))
+    label_of = lambda table_id: F.when(F.col("ad_table_id") == tables.types[table_id], F.col("_label"))
     return facts.select(
         "fact_acct_id", accounting_day("dateacct").alias("date_acct"), "document_type", "account", "cost_centre",
         "partner_group", "partner", "product_category", "product", "fiscal_year", "period",
         label_of(INVOICE).alias("invoice"), label_of(PAYMENT).alias("payment"), "status",
         F.col("amtacctcr").alias("credit"), F.col("amtacctdr").alias("debit"))
+
+
+@erp_job
+def export_labelled_facts(tables: ErpTables, out_path: str | None = None) -> DataFrame:
+    """Write the labelled facts as a table, by accounting month, and read it back.
+
+    ``out_path`` must not exist yet; it defaults to a new folder below the checkpoint folder.
+    """
+    path = out_path or new_work_dir(tables.spark, "labelled-facts")
+    facts = labelled_facts(tables)
+    laid_out(facts.withColumn("acct_month", month_key(F.col("date_acct"))), "acct_month", "account").write.partitionBy(
+        "acct_month").parquet(path)
+    return tables.spark.read.parquet(path).select(*facts.columns)

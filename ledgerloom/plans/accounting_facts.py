@@ -32,9 +32,9 @@ def fact_view(tables: ErpTables, postings: DataFrame | None = None,
         postings = ledger(tables, cols)
     statuses = posted_statuses(tables.ad_ref_list)
     lookup = enrichment_lookup(tables.c_allocationline, tables.m_matchinv, tables.c_invoice,
-                               statuses, tables.c_bankstatementline)
+                               statuses, tables.c_bankstatementline, tables.types)
     refs = bank_line_references(tables.c_bankstatementline)
-    return fact_rows(postings, statuses, lookup, refs)
+    return fact_rows(postings, statuses, lookup, refs, tables.types)
 
 
 def accounting_facts(tables: ErpTables) -> DataFrame:

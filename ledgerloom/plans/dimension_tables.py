@@ -87,7 +87,7 @@ def document_type_dimension(tables: ErpTables) -> DataFrame:
     label = F.coalesce("name", F.concat(F.lit("AD_Table_"), id_text("ad_table_id")))
     return tables.fact_acct.select("ad_table_id").distinct().join(names, "ad_table_id", "left").select(
         "ad_table_id", label.alias("label"), label.alias("sort_key"),
-        F.col("ad_table_id").isin(*DOCUMENT_TABLES).alias("decoded"))
+        F.col("ad_table_id").isin(*[tables.types[t] for t in DOCUMENT_TABLES]).alias("decoded"))
 
 
 @erp_job
@@ -99,12 +99,12 @@ def payment_dimension(tables: ErpTables) -> DataFrame:
     A payment without a document is labelled by its id.
     """
     refs = tables.c_bankstatementline.select(F.explode("refs").alias("r")).select("r.c_payment_id")
-    posted = ledger(tables, ["ad_table_id", "record_id"], where=F.col("ad_table_id") == PAYMENT)
+    posted = ledger(tables, ["ad_table_id", "record_id"], where=F.col("ad_table_id") == tables.types[PAYMENT])
     named = (posted.select(F.col("record_id").alias("c_payment_id"))
              .unionByName(tables.c_allocationline.select("c_payment_id"))
              .unionByName(tables.c_bankstatementline.select("c_payment_id")).unionByName(refs)
              .unionByName(tables.spark.range(PLACEHOLDER_ID, PLACEHOLDER_ID + 1).withColumnRenamed("id", "c_payment_id")))
-    documents = tables.ledger_document.where(F.col("ad_table_id") == PAYMENT).select(
+    documents = tables.ledger_document.where(F.col("ad_table_id") == tables.types[PAYMENT]).select(
         F.col("document_id").alias("c_payment_id"), "documentno", "dateacct")
     members = named.where("c_payment_id IS NOT NULL").distinct().join(documents, "c_payment_id", "full")
     return members.select("c_payment_id", numbered_label("c_payment_id").alias("label"),
@@ -122,6 +122,7 @@ def _line_members(tables: ErpTables, table_id: int, named: DataFrame | None = No
 
     A line deleted from its document has no line number.
     """
+    table_id = tables.types[table_id]
     documents = tables.ledger_document.where(F.col("ad_table_id") == table_id)
     lines = documents.select(F.col("document_id").alias("record_id"), F.explode("lines").alias("l")).select(
         "record_id", "l.line_id", "l.line")

@@ -41,6 +41,6 @@ def reconcile_payments_with_bank(tables: ErpTables, store_root: str | None = Non
     facts = enriched(tables, ["fact_acct_id", "c_payment_id", "account_id", "ad_table_id", "amtacctcr", "amtacctdr"], store_root)
     moved = F.col("amtacctcr") - F.col("amtacctdr")
     kinds = {"payment_balance": PAYMENT, "allocation_balance": ALLOCATION, "bank_balance": BANK_STATEMENT}
-    sums = [F.sum(F.when(F.col("ad_table_id") == kind, moved)).cast(DIFF).alias(name) for name, kind in kinds.items()]
+    sums = [F.sum(F.when(F.col("ad_table_id") == tables.types[kind], moved)).cast(DIFF).alias(name) for name, kind in kinds.items()]
     return (facts.where(F.col("c_payment_id") != PLACEHOLDER_ID).groupBy("c_payment_id", "account_id")
             .agg(*sums, F.sum(moved).cast(DIFF).alias("open_balance")).where("open_balance != 0"))

@@ -60,7 +60,7 @@ def all_members(tables: ErpTables) -> list[DataFrame]:
         "ad_table_id", "document_id", "documentno", "l.line_id", "l.line")
 
     def document_lines(name: str, table_id: int, number: Column | None) -> DataFrame:
-        return levelled_members(name, lines.where(c("ad_table_id") == table_id), [
+        return levelled_members(name, lines.where(c("ad_table_id") == tables.types[table_id]), [
             ("document_id", sort_step(c("document_id"), number), None), ("line_id", sort_step(c("line_id"), number=c("line")), None)])
 
     def plain(*keys: str) -> list[tuple]:
@@ -88,7 +88,7 @@ def all_members(tables: ErpTables) -> list[DataFrame]:
             ("ad_ref_list_id", sort_step(c("ad_ref_list_id"), c("value")), c("label"))]),
         levelled_members("document_type", documents, [
             ("ad_table_id", sort_step(c("ad_table_id"), c("tablename")), None)]),
-        levelled_members("payment", documents.where(c("ad_table_id") == PAYMENT), [
+        levelled_members("payment", documents.where(c("ad_table_id") == tables.types[PAYMENT]), [
             ("document_id", sort_step(c("document_id"), c("documentno")), None)]),
         document_lines("invoice_line", INVOICE, None),
         document_lines("shipment_line", SHIPMENT, c("documentno")),

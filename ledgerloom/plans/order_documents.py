@@ -20,9 +20,9 @@ from ledgerloom.operators.checkup import (
     WAREHOUSE_RECORD, consolidate, number_rows,
 )
 from ledgerloom.operators.documents import (
-    chosen_attributes, footer_lines, letterheads, org_contact_blocks as contact_blocks, preferred_billing_location,
+    attribute_text, chosen_attributes, footer_lines, letterheads, org_contact_blocks as contact_blocks, preferred_billing_location,
 )
-from ledgerloom.operators.orders import partner_product_terms, planned_in, select_documents
+from ledgerloom.operators.orders import partner_product_terms, planned_in, select_documents, setting
 from ledgerloom.plans.checkup_reports import (
     SUM_TYPE, checkup_goods_by_record, checkup_headers, checkup_packaging_by_record, consolidated_goods,
     consolidated_packaging, listed_goods, listed_packaging,
@@ -48,11 +48,14 @@ def completed_lines(tables: ErpTables) -> DataFrame:
 
 
 def packaging_category(tables: ErpTables, category_id: int | None = None) -> Column:
-    """The packaging category id: the given one, else the category named ``Packmittel``."""
+    """The packaging category id: the given one, else that of the only category named ``Packmittel``.
+
+    Without such a category it is null, and no line counts as goods or packaging.
+    """
     if category_id is not None:
         return F.lit(category_id).cast("bigint")
-    return (tables.m_product.where(F.col("category_name") == PACKAGING_CATEGORY_NAME)
-            .agg(F.min("m_product_category_id")).scalar())
+    categories = tables.m_product.select(F.col("category_name").alias("name"), F.col("m_product_category_id").alias("value"))
+    return setting(categories.distinct(), PACKAGING_CATEGORY_NAME)
 
 
 def own_product_terms(tables: ErpTables) -> DataFrame:
@@ -307,3 +310,10 @@ def requested_checkups(tables: ErpTables, requests: DataFrame) -> DataFrame:
         F.when(one_record, F.col("h.contact")).alias("contact"),
         F.when(one_record, F.col("h.handover_location")).alias("handover_location"),
         _or_empty("goods", g), _or_empty("packaging", p))
+
+
+@erp_job
+def order_attribute_text(tables: ErpTables) -> DataFrame:
+    """Brand and origin of every order line as one text; lines without either are left out."""
+    lines = tables.c_order.select(F.explode("lines").alias("l")).select("l.c_orderline_id", F.explode("l.attributes").alias("a"))
+    return attribute_text(lines.select("c_orderline_id", "a.at_value", "a.ai_value"), "c_orderline_id")

@@ -1,14 +1,15 @@
-"""Extract ERP tables into Parquet: JDBC reads split into parallel key ranges.
+"""Extract ERP tables into Parquet: JDBC reads split into key ranges of similar size.
 
-A JDBC table is read by ``numPartitions`` concurrent queries, each covering
-one range of a numeric key between the table's lowest and highest value, so
-the database is scanned in parallel and no single task holds the whole
-table.  The extracts are written through the same column contracts the jobs
-read, and the ledger is partitioned by accounting month on the way out.
+A JDBC table is read by concurrent queries, each covering one range of a
+numeric key.  The ranges are cut from row counts per stretch of keys, so gaps
+and crowded stretches don't leave one task with most of the table.  The
+extracts are written through the same column contracts the jobs read, and the
+ledger is partitioned by accounting month on the way out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,21 +19,36 @@ from ledgerloom.functions.calendar import accounting_day, month_key
 from ledgerloom.schemas import CONTRACTS
 from ledgerloom.sources.tables import conform
 
-# Tables extracted for the jobs, with the key their reads are split on.
-EXTRACT_KEYS = {
-    "fact_acct": "fact_acct_id",
-    "ad_ref_list": "ad_ref_list_id",
-    "c_elementvalue": "c_elementvalue_id",
-    "c_activity": "c_activity_id",
-    "c_bpartner": "c_bpartner_id",
-    "m_product": "m_product_id",
-    "c_period": "c_period_id",
-    "c_invoice": "c_invoice_id",
-    "c_allocationline": "c_allocationline_id",
-    "m_matchinv": "m_matchinv_id",
-    "c_bankstatementline": "c_bankstatementline_id",
-    "checkup_line": "c_orderline_id",
-}
+# Every table that a job reads, with the key its reads are split on.
+EXTRACT_KEYS = {name: contract.fieldNames()[0] for name, contract in CONTRACTS.items()}
+
+
+def even_ranges(count: Callable[[int, int, int], list[tuple[int, int]]], low: int, high: int, parts: int,
+                steps: int = 1000) -> list[tuple[int, int]]:
+    """Cut the keys from ``low`` up to ``high`` (excluded) into about ``parts`` ranges of similar row counts.
+
+    ``count(low, high, width)`` returns the start and row count of every stretch of
+    ``width`` keys that holds rows.  A stretch with over a quarter of a range's rows is counted again in
+    finer steps, down to single keys.
+    """
+    counted, open_stretches, share = [], [(low, high)], None
+    while open_stretches:
+        start, end = open_stretches.pop()
+        width = max(1, -(-(end - start) // steps))
+        rows = count(start, end, width)
+        share = share or sum(n for _, n in rows) / parts
+        for at, n in rows:
+            if n > share / 4 and width > 1:
+                open_stretches.append((at, min(at + width, end)))
+            else:
+                counted.append((at, n))
+    ranges, begin, held = [], low, 0
+    for at, n in sorted(counted):
+        if held and held + n / 2 > share:
+            ranges.append((begin, at))
+            begin, held = at, 0
+        held += n
+    return [*ranges, (begin, high)]
 
 
 @dataclass
@@ -45,13 +61,20 @@ class JdbcSource:
     def read(self, spark: SparkSession, name: str, key: str | None = None) -> DataFrame:
         if key is None or self.partitions <= 1:
             return spark.read.jdbc(self.url, name, properties=self.properties)
-        bounds = spark.read.jdbc(self.url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}) b",
-                                 properties=self.properties).first()
-        if bounds is None or bounds["lo"] is None:
+        def rows_of(query: str) -> list:
+            return spark.read.jdbc(self.url, f"({query}) q", properties=self.properties).collect()
+
+        def count(low: int, high: int, width: int) -> list[tuple[int, int]]:
+            step = f"FLOOR(({key} - {low}) / {width})"
+            return [(low + int(r[0]) * width, int(r[1])) for r in rows_of(
+                f"SELECT {step} AS step, COUNT(*) AS n FROM {name} WHERE {key} >= {low} AND {key} < {high} GROUP BY {step}")]
+
+        low, high = rows_of(f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}")[0]
+        if low is None:
             return spark.read.jdbc(self.url, name, properties=self.properties)
-        return spark.read.jdbc(self.url, name, column=key, lowerBound=int(bounds["lo"]),
-                               upperBound=int(bounds["hi"]) + 1, numPartitions=self.partitions,
-                               properties=self.properties)
+        ranges = even_ranges(count, int(low), int(high) + 1, self.partitions)
+        wanted = [f"{key} >= {start} AND {key} < {end}" for start, end in ranges]
+        return spark.read.jdbc(self.url, name, predicates=[*wanted, f"{key} IS NULL"], properties=self.properties)
 
 
 @dataclass

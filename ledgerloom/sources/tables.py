@@ -7,6 +7,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerloom.operators.facts import USUAL_TYPES, DocumentTypes, read_document_types
 from ledgerloom.schemas import CONTRACTS
 
 
@@ -49,6 +50,12 @@ class ErpTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.types: DocumentTypes = USUAL_TYPES
+
+    def with_own_types(self) -> ErpTables:
+        """The same tables, with document types numbered as ``ledger_document`` has them."""
+        self.types = read_document_types(self.ledger_document)
+        return self
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in CONTRACTS:

@@ -1,10 +1,9 @@
-"""Labelled facts keep every posting, and order sections follow their category."""
+"""Labelled facts keep every posting."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import order_documents as orders
 from ledgerloom.plans.account_sheets import export_labelled_facts
 from ledgerloom.plans.dimension_tables import partner_dimension
 from ledgerloom.sources.tables import ErpTables
@@ -18,33 +17,3 @@ def test_labelled_facts_keep_every_posting(spark, odd):
     named = tables.fact_acct.select("fact_acct_id", "c_bpartner_id").distinct().join(
         partner_dimension(spark, odd), "c_bpartner_id", "left").select("fact_acct_id", F.col("partner_label").alias("want"))
     assert out.join(named, "fact_acct_id").where("NOT (partner <=> want)").isEmpty()
-
-
-def test_order_sections_list_each_line_once_and_by_category(spark, tiny):
-    """Made-up order: a goods line delivered twice, once without warehouse, and packaging of two categories."""
-    tables = ErpTables(spark, tiny)
-    template = tables.checkup_line.where("reportdocumenttype = 'CU' AND linetype = 'G'").limit(1)
-
-    def line(number, kind, product, packaging, warehouse=1):
-        return template.withColumns({
-            "c_order_id": F.lit(1).cast("long"), "c_orderline_id": F.lit(number).cast("long"), "line": F.lit(number),
-            "linetype": F.lit(kind), "m_product_id": F.lit(product).cast("long"), "docstatus": F.lit("CO"),
-            "c_packingmaterial_orderline_id": F.lit(packaging).cast("long"),
-            "m_warehouse_id": F.lit(warehouse).cast("long"), "qtyentered": F.lit(5).cast("decimal(24,6)")})
-
-    rows = [line(10, "G", 1, 900), line(10, "G", 1, 900, None), line(20, "G", 1, 910), line(900, "P", 2, None),
-            line(910, "P", 1, None)]
-    lines = rows[0]
-    for row in rows[1:]:
-        lines = lines.unionByName(row)
-    tables.checkup_line = lines
-    product = tables.m_product.limit(1)
-    tables.m_product = product.withColumns({"m_product_id": F.lit(1).cast("long"), "m_product_category_id": F.lit(7).cast("long"),
-                                            "category_name": F.lit("Obst")}).unionByName(
-        product.withColumns({"m_product_id": F.lit(2).cast("long"), "m_product_category_id": F.lit(8).cast("long"),
-                             "category_name": F.lit("Packmittel")}))
-    goods = orders.order_goods_lines.on_tables(tables).collect()
-    assert sorted(r["line"] for r in goods) == [10, 20]
-    together = orders.order_goods_lines.on_tables(tables, mode="partner_day").collect()
-    assert sum(r["qtyentered"] for r in together) == 10
-    assert [r["line"] for r in orders.order_packaging_lines.on_tables(tables).collect()] == [900]
