@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.common import read_table, text_slices
 
 FIT_DOCUMENTS = 3_000
-FIT_CHUNKS = 4
+STEP_CHUNKS = 4  # chunks of a text that one training step sees; every step draws others
+STEPS, BATCH = 500, 48
 CHUNK = 512
 WIDTH, FILTERS, DEPTH = 6, 16, 8
 
@@ -65,14 +66,14 @@ class ByteNetwork:
         return [np.einsum("wbf,wdf->bd", by_byte, self.filters), np.einsum("wbf,bd->wdf", by_byte, self.letters),
                 back.sum(0), mean.T @ miss, np.array([miss.sum()])]
 
-    def fit(self, chunks: np.ndarray, owner: np.ndarray, y: np.ndarray, steps: int = 500, batch: int = 48) -> None:
-        """Adam steps on random batches; ``owner`` is sorted."""
+    def fit(self, chunks: np.ndarray, owner: np.ndarray, y: np.ndarray, steps: int = STEPS, batch: int = BATCH) -> None:
+        """Adam steps on random texts and random chunks of each; ``owner`` is sorted."""
         luck, first = np.random.default_rng(11), np.searchsorted(owner, np.arange(len(y) + 1))
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in self.parts()]
         for step in range(1, steps + 1):
             chosen = luck.choice(len(y), min(batch, len(y)), replace=False)
-            rows = np.concatenate([np.arange(first[i], first[i + 1]) for i in chosen])
-            of = np.repeat(np.arange(len(chosen)), first[chosen + 1] - first[chosen])
+            drawn = [first[i] + luck.permutation(first[i + 1] - first[i])[:STEP_CHUNKS] for i in chosen]
+            rows, of = np.concatenate(drawn), np.repeat(np.arange(len(chosen)), [len(d) for d in drawn])
             rate = 0.02 * min(1.0, 2 * (1 - step / (steps + 1)))
             for part, slope, (m, v) in zip(self.parts(), self.gradients(chunks[rows], of, y[chosen]), moments):
                 m += 0.1 * (slope - m)
@@ -110,7 +111,10 @@ class ByteNetwork:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> ByteNetwork:
-    """Train on at most ``fit_documents`` labelled rows, up to ``FIT_CHUNKS`` chunks spread evenly over each text.
+    """Train on at most ``fit_documents`` labelled rows, on chunks from all over their texts.
+
+    A text brings as many random chunks as training will draw from it: all of
+    them, unless it is very long.
 
     Rows whose crc32(doc_id) leaves a remainder of one when divided by three are
     never used; of the others those with the lowest hash are taken.  Without
@@ -119,6 +123,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOC
     usable = labels.where("quality IN (0, 1) AND crc32(CAST(doc_id AS string)) % 3 != 1") \
         .groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents)
+    draws = STEP_CHUNKS * max(8, -(-2 * STEPS * BATCH // fit_documents))  # twice what a text needs on average
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         size = CHUNK + WIDTH - 1
@@ -126,8 +131,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOC
             rows = []
             for doc, text, y in zip(frame["doc_id"], frame["text"], frame["quality"]):
                 raw = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
-                count = min(FIT_CHUNKS, max(1, -(-len(raw) // CHUNK)))
-                for at in np.linspace(0, max(0, len(raw) - CHUNK), count).astype(int):
+                places = np.linspace(0, max(0, len(raw) - CHUNK), max(1, -(-len(raw) // CHUNK))).astype(int)
+                for at in np.random.default_rng(doc % 2 ** 32).permutation(places)[:draws]:
                     rows.append((doc, y, raw[at:at + size].ljust(size, b"\0")))
             yield pd.DataFrame(rows, columns=["doc_id", "quality", "chunk"])
 
