@@ -5,12 +5,13 @@ tokens.  In every tree a node chooses one or two token positions at random and
 branches its documents by their tokens there; a pair of similarity s follows
 the same branch with chance s each time.  Nodes small enough are compared
 exhaustively, larger ones branch again, and independent trees repeat the search
-until hardly any similar pair is missed.  Links found on tokens only gather
+until a pair is found with the chance asked for.  Links found on tokens only gather
 candidates: every group of candidates is then compared on full shingle sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +25,13 @@ from ledgerloom.llm.components import connected
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 TOKENS = 64
-TREES = 8
+RECALL = 0.99  # of pairs at the lowest similarity, if all their nodes stay large; near 1 otherwise
 NODE_DOCUMENTS = 200
-DEEPEST = 5
+FIRST_DEPTH = 2
+THIN_DEPTH = 5  # from here on crowded nodes are thinned out before they branch, always twice
 MAYBE_SIMILAR = 0.55  # of the tokens; four standard deviations below the similarity asked for
 BLOCK_SHINGLES = 2_000_000
+FEW_SETS = 200  # compared without an index
 
 _FACTORS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -80,83 +83,117 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, n_shingles long, set_sum long, set_mark long, tokens binary")
 
 
-def branch(tokens: np.ndarray, depth: int, trees: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each tree the rows, parents and nodes that documents with these ``tokens`` reach at ``depth``.
+def trees_needed(recall: float, similarity: float) -> int:
+    """How many trees find a pair of ``similarity`` (above 0.5) with chance ``recall``, however deep its nodes lie."""
+    together = (2 * similarity - 1) / similarity ** 2  # limit over many levels that all branch twice
+    for _ in range(THIN_DEPTH):
+        parted = 1 - similarity * together
+        together = 1 - (2 * parted + parted ** 2) / 3
+    return math.ceil(math.log(1 - recall) / math.log(max(1 - together, 1e-9)))
+
+
+def branch(tokens: np.ndarray, node: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The children that documents with these ``tokens`` reach from their ``node``, and the row each belongs to.
 
     Which positions a node branches on follows from the node alone, so every
-    document finds its own way without knowing the others.
+    document finds its own way without knowing the others.  One node in three
+    takes a second position, below ``THIN_DEPTH`` every node does.
     """
-    for tree in range(trees):
-        rows = np.arange(len(tokens))
-        node = np.full(len(tokens), mix(np.array([tree + 1], np.uint64))[0])
-        parent = node
-        for _ in range(depth):
-            luck = mix(node + np.uint64(1))
-            position = (luck % np.uint64(TOKENS)).astype(np.int64)
-            twice = np.flatnonzero((luck >> np.uint64(32)) % np.uint64(3) == 0)
-            other = (position[twice] + 1 + ((luck[twice] >> np.uint64(48)) % np.uint64(TOKENS - 1)).astype(np.int64)) % TOKENS
-            parent = np.concatenate([node, node[twice]])
-            rows, position = np.concatenate([rows, rows[twice]]), np.concatenate([position, other])
-            node = mix(parent + mix(tokens[rows, position].astype(np.uint64) + (position.astype(np.uint64) << np.uint64(40))))
-        yield rows, parent, node
-
-
-def reached_nodes(sketches: DataFrame, depth: int, trees: int) -> DataFrame:
-    def nodes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    luck = mix(node + np.uint64(1))
+    first = (luck % np.uint64(TOKENS)).astype(np.int64)
+    twice = np.flatnonzero((luck >> np.uint64(32)) % np.uint64(3) == 0) if depth < THIN_DEPTH else np.arange(len(node))
+    second = (first[twice] + 1 + ((luck[twice] >> np.uint64(48)) % np.uint64(TOKENS - 1)).astype(np.int64)) % TOKENS
+    rows, position = np.concatenate([np.arange(len(node)), twice]), np.concatenate([first, second])
+    token = tokens[rows, position].astype(np.uint64) + (position.astype(np.uint64) << np.uint64(40))
+    return rows, mix(node[rows] + mix(token))
+
+
+def token_rows(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), "<u4").reshape(-1, TOKENS)
+
+
+def first_nodes(sketches: DataFrame, trees: int) -> DataFrame:
+    """The nodes (``node``, ``doc_id``) that documents reach at ``FIRST_DEPTH`` of every tree."""
+
+    def descend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            tokens = np.frombuffer(b"".join(frame["tokens"]), "<u4").reshape(-1, TOKENS)
-            doc = frame["doc_id"].to_numpy()
-            for rows, parent, node in branch(tokens, depth, trees):
-                yield pd.DataFrame({"doc_id": doc[rows], "parent": parent.view(np.int64), "node": node.view(np.int64)})
+            tokens, doc = token_rows(frame["tokens"]), frame["doc_id"].to_numpy()
+            for root in mix(np.arange(1, trees + 1, dtype=np.uint64)):
+                rows, node = np.arange(len(doc)), np.full(len(doc), root)
+                for depth in range(FIRST_DEPTH):
+                    at, node = branch(tokens[rows], node, depth)
+                    rows = rows[at]
+                yield pd.DataFrame({"node": node.view(np.int64), "doc_id": doc[rows]})
 
-    return sketches.select("doc_id", "tokens").mapInPandas(nodes, "doc_id long, parent long, node long")
+    return sketches.select("doc_id", "tokens").mapInPandas(descend, "node long, doc_id long").distinct()
 
 
-def candidate_links(sketches: DataFrame, trees: int = TREES, node_documents: int = NODE_DOCUMENTS) -> DataFrame:
-    """Links ``a``, ``b`` between documents that share a small node and most of their tokens.
+def next_nodes(nodes: DataFrame, sketches: DataFrame, depth: int) -> DataFrame:
+    """The children of ``nodes`` (``node``, ``doc_id``), which lie at ``depth``."""
 
-    Within a node each group of similar documents is linked as a star.  Nodes
-    that stay large at the greatest depth hold near copies of one text; they are
-    dealt into random parts, another deal in each tree.
+    def descend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows, node = branch(token_rows(frame["tokens"]), frame["node"].to_numpy().view(np.uint64), depth)
+            yield pd.DataFrame({"node": node.view(np.int64), "doc_id": frame["doc_id"].to_numpy()[rows]})
+
+    rows = nodes.join(sketches.select("doc_id", "tokens"), "doc_id").select("node", "doc_id", "tokens")
+    return rows.mapInPandas(descend, "node long, doc_id long").distinct()
+
+
+def token_stars(cells: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Groups of documents that share most tokens, within each ``cell`` of ``cells`` (``cell``, ``node``, ``doc_id``).
+
+    Returns ``node``, ``a``, ``b``: every member ``b`` of a group, itself included, with the document ``a`` that stands for it.
     """
-    cells, crowded, depth = None, None, 2
-    while True:
-        if crowded is None:
-            nodes = reached_nodes(sketches, depth, trees)
-        else:  # only documents of crowded nodes go deeper
-            inside = nodes.join(crowded, "node", "left_semi").select("doc_id").distinct()
-            nodes = reached_nodes(sketches.join(inside, "doc_id", "left_semi"), depth, trees).join(crowded.selectExpr("node AS parent"), "parent", "left_semi")
-        nodes = staged(nodes.select("node", "doc_id").distinct(), "nodes")
-        sizes = staged(nodes.groupBy("node").count().where("count > 1"), "node-sizes")
-        small = nodes.join(sizes.where(F.col("count") <= node_documents), "node").select("node", "doc_id")
-        cells = small if cells is None else cells.unionByName(small)
-        crowded = sizes.where(F.col("count") > node_documents)
-        if crowded.isEmpty():
-            break
-        if depth == DEEPEST:
-            parts = F.ceil(F.col("count") / (node_documents // 2))
-            cells = cells.unionByName(nodes.join(crowded, "node").select(
-                F.xxhash64("node", F.pmod(F.xxhash64("node", "doc_id"), parts)).alias("node"), "doc_id"))
-            break
-        depth += 1
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(frames, "node"):
-            tokens = np.frombuffer(b"".join(frame["tokens"]), "<u4").reshape(-1, TOKENS)
-            doc, found = frame["doc_id"].to_numpy(), []
-            for a, b in group_bounds(frame["node"].to_numpy()):
+        for frame in whole_groups(frames, "cell"):
+            tokens, doc = token_rows(frame["tokens"]), frame["doc_id"].to_numpy()
+            leader = np.arange(len(doc))
+            for a, b in group_bounds(frame["cell"].to_numpy()):
                 left = np.arange(a, b)
                 while len(left) > 1:  # grow one group of similar documents after another
                     reached, left = left[:1], left[1:]
-                    leader = doc[reached[0]]
+                    first = reached[0]
                     while len(reached) and len(left):
                         near = (tokens[left] == tokens[reached[0]]).mean(1) >= MAYBE_SIMILAR
-                        found += [(leader, d) for d in doc[left[near]].tolist()]
+                        leader[left[near]] = first
                         reached, left = np.concatenate([reached[1:], left[near]]), left[~near]
-            yield pd.DataFrame(found, columns=["a", "b"])
+            yield pd.DataFrame({"node": frame["node"], "a": doc[leader], "b": doc})
+
+    rows = cells.join(sketches.select("doc_id", "tokens"), "doc_id").select("cell", "node", "doc_id", "tokens")
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInPandas(compare, "node long, a long, b long")
+
+
+def candidate_links(sketches: DataFrame, trees: int, node_documents: int = NODE_DOCUMENTS) -> DataFrame:
+    """Links ``a``, ``b`` between documents that share a small node and most of their tokens.
 
-    rows = cells.join(sketches.select("doc_id", "tokens"), "doc_id")
-    return rows.repartition("node").sortWithinPartitions("node").mapInPandas(compare, "a long, b long").distinct()
+    Within a node each group of similar documents is linked as a star.  Nodes
+    that are still crowded at ``THIN_DEPTH`` mostly hold near copies of a few
+    texts.  They are dealt into parts, and only one document of each group
+    found there stays in the node.  What stays is compared as soon as it is
+    few, else it branches again, so unlike documents part ways at last.
+    """
+    nodes, depth, thinned = staged(first_nodes(sketches, trees), "nodes"), FIRST_DEPTH, False
+    cells, links = None, None
+    while True:
+        sizes = staged(nodes.groupBy("node").count().where("count > 1"), "node-sizes")
+        small = nodes.join(sizes.where(F.col("count") <= node_documents), "node").selectExpr("node AS cell", "node", "doc_id")
+        cells = small if cells is None else cells.unionByName(small)
+        crowded = sizes.where(F.col("count") > node_documents)
+        if crowded.isEmpty():
+            break
+        inside = nodes.join(crowded, "node")
+        if depth < THIN_DEPTH or thinned:
+            nodes, depth, thinned = staged(next_nodes(inside, sketches, depth), "nodes"), depth + 1, False
+            continue
+        part = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(2 * F.col("count") / node_documents))
+        stars = staged(token_stars(inside.select(F.xxhash64("node", part).alias("cell"), "node", "doc_id"), sketches), "stars")
+        found = stars.where("a != b").select("a", "b")
+        links = found if links is None else links.unionByName(found)
+        nodes, thinned = stars.where("a = b").selectExpr("node", "b AS doc_id"), True
+    last = token_stars(cells, sketches).where("a != b").select("a", "b")
+    return (last if links is None else links.unionByName(last)).distinct()
 
 
 def full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -178,40 +215,95 @@ def full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
             .repartition("cell").sortWithinPartitions("cell"))
 
 
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places in the runs of these ``lengths`` that begin at ``starts``."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+class CellSets:
+    """The shingle sets of one cell.  Similar ones are found through the rarest shingles, then compared in full.
+
+    Two sets with at least c shingles in common share one of the rarest
+    n - c + 1 of each (n: its size).  At the similarity asked for, c is at least
+    ``percent`` of the larger set, and ``2 * percent / (100 + percent)`` of the smaller.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.percent = percent
+        self.size = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.size) - self.size
+        _, self.shingles, self.held_by = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.marked = np.zeros(len(self.held_by), bool)
+        self.indexed = 0  # sets in the index
+
+    def build_index(self, sets: np.ndarray) -> None:
+        if not self.indexed:  # number shingles from the rarest on, and sort each set
+            number = np.empty(len(self.held_by), np.int64)
+            number[np.argsort(self.held_by, kind="stable")] = np.arange(len(number))
+            shingles = number[self.shingles]
+            self.shingles = shingles[np.lexsort((shingles, np.repeat(np.arange(len(self.size)), self.size)))]
+            self.as_larger = self.size + 1 + -self.percent * self.size // 100
+            self.as_smaller = self.size + 1 + -2 * self.percent * self.size // (100 + self.percent)
+        self.indexed, self.postings = len(sets), []
+        for length in (self.as_smaller[sets], self.as_larger[sets]):
+            shingles = self.shingles[runs(self.starts[sets], length)]
+            order = np.argsort(shingles, kind="stable")
+            self.postings.append((shingles[order], np.repeat(sets, length)[order]))
+
+    def candidates(self, at: int) -> np.ndarray:
+        found = []
+        for (shingles, sets), length in zip(self.postings, (self.as_larger[at], self.as_smaller[at])):
+            own = self.shingles[self.starts[at]:self.starts[at] + length]
+            first = np.searchsorted(shingles, own)
+            found.append(sets[runs(first, np.searchsorted(shingles, own, "right") - first)])
+        return np.unique(np.concatenate(found))
+
+    def similar(self, at: int, among: np.ndarray) -> np.ndarray:
+        """The sets similar to ``at`` of those that the mask ``among`` selects."""
+        count = np.count_nonzero(among)
+        if count <= FEW_SETS:
+            rest = np.flatnonzero(among)
+        else:
+            if not count <= self.indexed <= 2 * count:
+                self.build_index(np.flatnonzero(among))
+            rest = self.candidates(at)
+            rest = rest[among[rest]]
+        size = self.size
+        rest = rest[100 * np.minimum(size[rest], size[at]) >= self.percent * np.maximum(size[rest], size[at])]
+        own = self.shingles[self.starts[at]:self.starts[at] + size[at]]
+        self.marked[own] = True
+        common = np.array([self.marked[self.shingles[self.starts[i]:self.starts[i] + size[i]]].sum() for i in rest], np.int64)
+        self.marked[own] = False
+        return rest[100 * common >= self.percent * (size[rest] + size[at] - common)]
+
+
+def similar_pairs(sets: list[np.ndarray], stray: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs that join all similar sets, or if there are any strays, every stray with each other set it resembles."""
+    cell, open_sets = CellSets(sets, percent), ~stray
+    if stray.any():
+        for at in np.flatnonzero(stray).tolist():
+            yield from ((at, i) for i in cell.similar(at, open_sets).tolist())
+        return
+    for first in range(len(sets)):
+        queue = [first] if open_sets[first] else []
+        open_sets[first] = False
+        while queue:
+            at = queue.pop()
+            near = cell.similar(at, open_sets)
+            open_sets[near] = False
+            queue += near.tolist()
+            yield from ((at, i) for i in near.tolist())
+
+
 def compare_sets(percent: int):
-    """Exact comparison of the sets of a cell: links that join what is similar, or every stray with what it resembles."""
+    """Exact comparison of the sets of each cell by ``similar_pairs``."""
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, "cell"):
             doc, stray, found = frame["doc_id"].to_numpy(), frame["stray"].to_numpy(), []
             for a, b in group_bounds(frame["cell"].to_numpy()):
                 sets = [np.frombuffer(s, np.uint64) for s in frame["shingles"].iloc[a:b]]
-                size = np.array([len(s) for s in sets])
-                ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
-                starts = np.cumsum(size) - size
-                left = np.arange(b - a)
-                marked = np.zeros(ids.max() + 1, bool)
-                strays = np.flatnonzero(stray[a:b])
-                queue = strays.tolist()
-                others = np.flatnonzero(~stray[a:b]) if len(strays) else None
-                while queue or (others is None and len(left) > 1):
-                    if not queue:
-                        queue, left = [int(left[0])], left[1:]
-                    at = queue.pop()
-                    rest = left if others is None else others
-                    if not len(rest):
-                        break
-                    own = ids[starts[at]:starts[at] + size[at]]
-                    marked[own] = True
-                    # Only sets of similar size can be similar.
-                    fits = rest[(100 * np.minimum(size[rest], size[at]) >= percent * np.maximum(size[rest], size[at]))]
-                    common = np.array([marked[ids[starts[i]:starts[i] + size[i]]].sum() for i in fits], np.int64)
-                    marked[own] = False
-                    near = fits[100 * common >= percent * (size[fits] + size[at] - common)]
-                    found += [(doc[a + at], doc[a + i]) for i in near.tolist()]
-                    if others is None:
-                        queue += near.tolist()
-                        left = np.setdiff1d(left, near, assume_unique=True)
+                found += [(doc[a + i], doc[a + j]) for i, j in similar_pairs(sets, stray[a:b], percent)]
             yield pd.DataFrame(found, columns=["a", "b"])
 
     return compare
@@ -273,7 +365,7 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int, block_sh
     return links.unionByName(full_sets(docs, rows.unionByName(strays)).mapInPandas(compare, "a long, b long"))
 
 
-def find_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, trees: int = TREES,
+def find_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, recall: float = RECALL,
                          node_documents: int = NODE_DOCUMENTS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Group documents that share at least ``percent`` of their joint five-word shingles.
 
@@ -282,7 +374,11 @@ def find_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, trees:
     of fewer than five words is one shingle.  A text without words, or null,
     links with nothing.  Rows with the same doc_id count as one document;
     a null doc_id links with nothing.  Other input columns are ignored.
+    ``percent`` must be at least 75, for which the comparison of tokens is made.
     """
+    if percent < SIMILAR_PERCENT:
+        raise ValueError(f"percent must be at least {SIMILAR_PERCENT}")
+    trees = trees_needed(recall, percent / 100)
     sketches = staged(sketch_documents(docs), "sketches")
     usable = sketches.where("doc_id IS NOT NULL AND tokens IS NOT NULL")
     same = usable.groupBy("n_shingles", "set_sum", "set_mark").agg(
