@@ -25,10 +25,10 @@ from ledgerloom.llm.components import connected
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 TOKENS = 64
-RECALL = 0.99  # of pairs at the lowest similarity, if all their nodes stay large; near 1 otherwise
+RECALL = 0.998  # of pairs at the lowest similarity, if all their nodes stay large; higher otherwise
 NODE_DOCUMENTS = 200
-FIRST_DEPTH = 2
-THIN_DEPTH = 5  # from here on crowded nodes are thinned out before they branch, always twice
+THINNED_FACTOR = 10  # times as many are compared in a node once near copies are thinned out
+FIRST_DEPTH = 3  # of the nodes whose size is looked at first
 MAYBE_SIMILAR = 0.55  # of the tokens; four standard deviations below the similarity asked for
 BLOCK_SHINGLES = 2_000_000
 FEW_SETS = 200  # compared without an index
@@ -86,22 +86,22 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 def trees_needed(recall: float, similarity: float) -> int:
     """How many trees find a pair of ``similarity`` (above 0.5) with chance ``recall``, however deep its nodes lie."""
     together = (2 * similarity - 1) / similarity ** 2  # limit over many levels that all branch twice
-    for _ in range(THIN_DEPTH):
+    for _ in range(FIRST_DEPTH):
         parted = 1 - similarity * together
         together = 1 - (2 * parted + parted ** 2) / 3
     return math.ceil(math.log(1 - recall) / math.log(max(1 - together, 1e-9)))
 
 
-def branch(tokens: np.ndarray, node: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def branch(tokens: np.ndarray, node: np.ndarray, all_twice: bool) -> tuple[np.ndarray, np.ndarray]:
     """The children that documents with these ``tokens`` reach from their ``node``, and the row each belongs to.
 
     Which positions a node branches on follows from the node alone, so every
     document finds its own way without knowing the others.  One node in three
-    takes a second position, below ``THIN_DEPTH`` every node does.
+    takes a second position, or every node if ``all_twice``.
     """
     luck = mix(node + np.uint64(1))
     first = (luck % np.uint64(TOKENS)).astype(np.int64)
-    twice = np.flatnonzero((luck >> np.uint64(32)) % np.uint64(3) == 0) if depth < THIN_DEPTH else np.arange(len(node))
+    twice = np.arange(len(node)) if all_twice else np.flatnonzero((luck >> np.uint64(32)) % np.uint64(3) == 0)
     second = (first[twice] + 1 + ((luck[twice] >> np.uint64(48)) % np.uint64(TOKENS - 1)).astype(np.int64)) % TOKENS
     rows, position = np.concatenate([np.arange(len(node)), twice]), np.concatenate([first, second])
     token = tokens[rows, position].astype(np.uint64) + (position.astype(np.uint64) << np.uint64(40))
@@ -120,20 +120,20 @@ def first_nodes(sketches: DataFrame, trees: int) -> DataFrame:
             tokens, doc = token_rows(frame["tokens"]), frame["doc_id"].to_numpy()
             for root in mix(np.arange(1, trees + 1, dtype=np.uint64)):
                 rows, node = np.arange(len(doc)), np.full(len(doc), root)
-                for depth in range(FIRST_DEPTH):
-                    at, node = branch(tokens[rows], node, depth)
+                for _ in range(FIRST_DEPTH):
+                    at, node = branch(tokens[rows], node, False)
                     rows = rows[at]
                 yield pd.DataFrame({"node": node.view(np.int64), "doc_id": doc[rows]})
 
     return sketches.select("doc_id", "tokens").mapInPandas(descend, "node long, doc_id long").distinct()
 
 
-def next_nodes(nodes: DataFrame, sketches: DataFrame, depth: int) -> DataFrame:
-    """The children of ``nodes`` (``node``, ``doc_id``), which lie at ``depth``."""
+def next_nodes(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The children of ``nodes`` (``node``, ``doc_id``) below the first depth."""
 
     def descend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows, node = branch(token_rows(frame["tokens"]), frame["node"].to_numpy().view(np.uint64), depth)
+            rows, node = branch(token_rows(frame["tokens"]), frame["node"].to_numpy().view(np.uint64), True)
             yield pd.DataFrame({"node": node.view(np.int64), "doc_id": frame["doc_id"].to_numpy()[rows]})
 
     rows = nodes.join(sketches.select("doc_id", "tokens"), "doc_id").select("node", "doc_id", "tokens")
@@ -168,24 +168,24 @@ def token_stars(cells: DataFrame, sketches: DataFrame) -> DataFrame:
 def candidate_links(sketches: DataFrame, trees: int, node_documents: int = NODE_DOCUMENTS) -> DataFrame:
     """Links ``a``, ``b`` between documents that share a small node and most of their tokens.
 
-    Within a node each group of similar documents is linked as a star.  Nodes
-    that are still crowded at ``THIN_DEPTH`` mostly hold near copies of a few
-    texts.  They are dealt into parts, and only one document of each group
+    Within a node each group of similar documents is linked as a star.  Crowded
+    nodes mostly hold near copies of a few texts.  They are dealt into parts, and only one document of each group
     found there stays in the node.  What stays is compared as soon as it is
     few, else it branches again, so unlike documents part ways at last.
     """
-    nodes, depth, thinned = staged(first_nodes(sketches, trees), "nodes"), FIRST_DEPTH, False
+    nodes, thinned = staged(first_nodes(sketches, trees), "nodes"), False
     cells, links = None, None
     while True:
         sizes = staged(nodes.groupBy("node").count().where("count > 1"), "node-sizes")
-        small = nodes.join(sizes.where(F.col("count") <= node_documents), "node").selectExpr("node AS cell", "node", "doc_id")
+        most = node_documents * (THINNED_FACTOR if thinned else 1)
+        small = nodes.join(sizes.where(F.col("count") <= most), "node").selectExpr("node AS cell", "node", "doc_id")
         cells = small if cells is None else cells.unionByName(small)
-        crowded = sizes.where(F.col("count") > node_documents)
+        crowded = sizes.where(F.col("count") > most)
         if crowded.isEmpty():
             break
         inside = nodes.join(crowded, "node")
-        if depth < THIN_DEPTH or thinned:
-            nodes, depth, thinned = staged(next_nodes(inside, sketches, depth), "nodes"), depth + 1, False
+        if thinned:
+            nodes, thinned = staged(next_nodes(inside, sketches), "nodes"), False
             continue
         part = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(2 * F.col("count") / node_documents))
         stars = staged(token_stars(inside.select(F.xxhash64("node", part).alias("cell"), "node", "doc_id"), sketches), "stars")
