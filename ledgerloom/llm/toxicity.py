@@ -28,6 +28,7 @@ STEMS = (4, 5, 6)
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SEPARATORS = set(".-_*~'")
+JOINTS = b"-_*~"  # separators that also part a word into longer pieces
 LETTERS = 28  # word edge, a to z, any other letter
 KEEP, SWAP, DROP, SQUEEZE = math.log(0.9), math.log(0.3), math.log(0.2), math.log(0.5)
 
@@ -38,6 +39,7 @@ _CLASS[[ord(c) for c in SEPARATORS]] = 3
 _LETTER = np.zeros(256, np.int32)
 _LETTER[97:123] = range(1, 27)
 _LETTER[192:256] = 27  # the first byte of a letter beyond a to z; its later bytes are left out
+_JOINT = np.isin(np.arange(256), list(JOINTS))
 _CORE = np.zeros(256, bool)
 _CORE[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
@@ -133,21 +135,27 @@ def restored_features(texts: list[bytes], decoder: Decoder) -> tuple[np.ndarray,
         while len(rows):
             rows = rows[(inner[rows] < outer[rows]) & ~_CORE[raw[edge[rows] - (step < 0)]]]
             edge[rows] += step
-    # Suspicious: a letter beside a look-alike, three equal letters in a row, or a single letter between separators.
+    # Suspicious: a letter beside a look-alike, three equal letters in a row, a single letter between separators,
+    # or a joint between letters.
     odd = np.zeros(len(raw), bool)
     odd[:-1] = (kind[:-1] + kind[1:] == 3) & (kind[:-1] * kind[1:] == 2)
     odd[:-2] |= (raw[:-2] == raw[1:-1]) & (raw[1:-1] == raw[2:]) & (kind[:-2] == 1) & (raw[:-2] < 128)
     odd[1:-1] |= (kind[:-2] == 3) & (kind[1:-1] == 1) & (kind[2:] == 3)
+    odd[1:-1] |= (kind[:-2] == 1) & _JOINT[raw[1:-1]] & (kind[2:] == 1)
     places = np.flatnonzero(odd)
     at = np.searchsorted(starts, places, "right") - 1  # a look-alike may stand before the trimmed word
     suspects = np.unique(at[(at >= 0) & (places < ends[np.maximum(at, 0)])])
     texts_of = np.repeat(np.arange(len(texts)), np.diff(first))
     added: list[tuple[int, bytes]] = []
     for i in suspects.tolist():
-        begin = int(inner[i]) - (inner[i] > starts[i] and raw[inner[i] - 1] in b"@$")
-        word = joined[begin:outer[i]].decode("utf-8", "replace")
+        begin, end = int(inner[i]), int(outer[i])
+        while begin > starts[i] and kind[begin - 1] == 2:  # look-alikes at the ends may be letters too
+            begin -= 1
+        while end < ends[i] and kind[end] == 2:
+            end += 1
+        word = joined[begin:end].decode("utf-8", "replace")
         added.append((texts_of[i], decoder.restore(word).encode("utf-8", "surrogatepass")))
-    # Spelt out: four or more single letters in a row read as one word.
+    # Spelt out: four or more single letters in a row read as one word.  The first may be a word of its own.
     single = (outer - inner == 1) & (kind[np.minimum(inner, len(raw) - 1)] > 0)
     edges = np.flatnonzero(np.diff(np.concatenate([[0], single.astype(np.int8), [0]])))
     for begin, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
@@ -155,7 +163,7 @@ def restored_features(texts: list[bytes], decoder: Decoder) -> tuple[np.ndarray,
         for a, b in zip(cuts[:-1], cuts[1:]):
             if b - a >= 4:
                 word = raw[inner[a:b]].tobytes().decode("ascii", "replace")
-                added.append((texts_of[a], decoder.restore(word).encode("utf-8", "surrogatepass")))
+                added += [(texts_of[a], decoder.restore(w).encode("utf-8", "surrogatepass")) for w in (word, word[1:])]
     keep = outer > inner
     keep[suspects] = False
     inner, outer, owner = inner[keep], outer[keep], texts_of[keep]

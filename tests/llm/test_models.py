@@ -37,13 +37,15 @@ def test_disguised_words_are_restored(spark):
 
 def test_disguised_words_count_in_whole_texts(spark):
     """Mild insults, disguised for the test."""
-    text = "the idiot and the loser had a stupid idea about the moron " * 50
+    text = "the idiot and the losers had a stupid idea about the moron " * 50
     decoder = toxicity.Decoder.fit(toxicity.letter_counts(spark.createDataFrame([(text,)], "text string")).toPandas())
-    features = np.unique(toxicity.restored_features([b"idiot stupid moron"], decoder)[0])
+    features = np.unique(toxicity.restored_features([b"idiot stupid moron losers"], decoder)[0])
     model = toxicity.ToxicityModel(decoder, features, np.ones(len(features)))
     for plain, disguised in (("moron", "m.o.r.o.n"), ("idiot", "i-d-i-o-t"), ("idiot", "(i*d*i*o*t)"), ("stupid", "$tupid"),
-                             ("stupid", "s_t_u_p_i_d!"), ("idiot", "1diot"), ("moron", "m'o'r'o'n")):
+                             ("stupid", "s_t_u_p_i_d!"), ("idiot", "1diot"), ("moron", "m'o'r'o'n"), ("moron", "mo-ron"),
+                             ("idiot", "!diot"), ("stupid", "$$tupid"), ("losers", "loser$"), ("idiot", "idi0t!!")):
         assert model.score([f"had a {disguised} idea"]) == model.score([f"had a {plain} idea"]) > model.score(["had a new idea"])
+    assert model.score(["had a i d i o t idea"]) > model.score(["had a n e w e r idea"])
 
 
 def test_vector_links_equal_brute_force(spark):
