@@ -23,6 +23,7 @@ SHARE = 1.5
 MOST_REPEATS = 2.0
 BLOCK_WORDS = 1 << 18
 SHARD_BLOCKS = 16
+SPREAD_LEVEL = 8  # of the splitting tree, whose 256 nodes there are dealt to all tasks
 SEED = 20_240_229
 
 
@@ -147,7 +148,9 @@ def split_quotas(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         .where("total > 0") \
         .selectExpr("0L AS low", f"CAST(ceil(total / {shard_blocks}) AS long) AS high", "total", "counts")
     shards = nodes.agg(F.max("high")).first()[0] or 1
-    for _ in range((int(shards) - 1).bit_length()):
+    for level in range((int(shards) - 1).bit_length()):
+        if level == SPREAD_LEVEL:
+            nodes = nodes.repartition("low")
         nodes = nodes.selectExpr(f"explode({split_node_sql(seed)}) AS node").select("node.*")
     return nodes.selectExpr("low AS shard", "explode(counts) AS c").select("shard", "c.source_no", "c.n")
 
