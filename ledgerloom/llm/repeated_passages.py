@@ -1,6 +1,7 @@
-"""Removal of repeated passages by a relative Lempel-Ziv parse of the corpus against itself.
+"""Removal of repeated passages, found by hashes of word windows.
 
-Every document is factored into passages copied from earlier text.  The
+As in a relative Lempel-Ziv parse, documents are factored into passages copied
+from earlier text, but sources are looked up by window, not by greedy longest match.  The
 reference index is spread over the cluster: a stretch of text is filed under the
 smallest five-word hash inside each of its 20-word windows, so equal windows
 always meet in one block, wherever they come from.  Stretches filed under a
