@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import accounting_day, month_key
 from ledgerloom.operators.facts import INVOICE, PAYMENT
 from ledgerloom.operators.joins import spread_nulls
+from ledgerloom.operators.ordering import running_totals
 from ledgerloom.plans import dimension_tables as dims
 from ledgerloom.plans.store import laid_out
 from ledgerloom.session import new_work_dir
@@ -18,24 +19,15 @@ from ledgerloom.sources.tables import ErpTables, erp_job, ledger
 def account_statement(tables: ErpTables) -> DataFrame:
     """Every posting of every account in date order, with the balance (credit minus debit) after it.
 
-    Postings are ordered within an account and month only.  Each month's opening
-    count and balance come from monthly totals, so no task orders all postings
-    of a busy account.
+    The ledger is cut into ranges of account and date, and each range hands its
+    balance on, so a busy account spreads over many tasks.
     """
     facts = ledger(tables, ["account_id", "dateacct", "amtacctcr", "amtacctdr"]).select(
         "account_id", "fact_acct_id", "dateacct", F.col("amtacctcr").alias("credit"), F.col("amtacctdr").alias("debit"),
-        F.date_format("dateacct", "yyyyMM").cast("int").alias("month"))
-    net = (F.col("credit") - F.col("debit")).cast("decimal(25,6)")
-    earlier = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    opening = facts.groupBy("account_id", "month").agg(F.count("*").alias("n"), F.sum(net).alias("net")).select(
-        "account_id", "month", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
-        F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("opening"))
-    in_month = Window.partitionBy("account_id", "month").orderBy("dateacct", "fact_acct_id")
-    so_far = in_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sheets = facts.withColumn("nth", F.row_number().over(in_month)).withColumn("moved", F.sum(net).over(so_far))
-    return sheets.join(opening, ["account_id", "month"]).select(
-        "account_id", (F.col("before") + F.col("nth")).cast("bigint").alias("position"), "fact_acct_id", "dateacct",
-        "credit", "debit", (F.col("opening") + F.col("moved")).cast("decimal(35,6)").alias("balance"))
+        (F.col("amtacctcr") - F.col("amtacctdr")).cast("decimal(25,6)").alias("net"))
+    return running_totals(facts, ["account_id"], ["dateacct", "fact_acct_id"], "net").select(
+        "account_id", "position", "fact_acct_id", "dateacct", "credit", "debit",
+        F.col("total").cast("decimal(35,6)").alias("balance"))
 
 
 def labelled_facts(tables: ErpTables) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerloom.plans import account_sheets as sheets
 from ledgerloom.plans import accounting_facts as af
 from ledgerloom.plans import checkup_reports as ck
 from ledgerloom.plans import cube_reports as cr
@@ -45,6 +46,7 @@ JOBS = {
     "bank_line_dimension": dims.bank_line_dimension,
     "build_date_dimension": af.build_date_dimension,
     "accounting_facts": af.accounting_facts_job,
+    "account_statement": sheets.account_statement,
 }
 
 
@@ -60,7 +62,7 @@ def test_report_matches_reference_sql(spark, sf001, con, name):
 
 @pytest.mark.parametrize("name", ["partner_group_subtotals", "account_tree_balance_by_year",
                                   "cross_totals_period_partner_group", "accounting_facts",
-                                  "dense_cells_category_year", "cost_centre_dimension"])
+                                  "dense_cells_category_year", "cost_centre_dimension", "account_statement"])
 def test_report_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same(JOBS[name](spark, odd), duck(odd), reference_sql(name))
 
