@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import chat_format, similar_vectors, text_quality, toxicity
@@ -48,23 +49,49 @@ def test_disguised_words_count_in_whole_texts(spark):
     assert model.score(["had a i d i o t idea"]) > model.score(["had a n e w e r idea"])
 
 
-def test_vector_links_equal_brute_force(spark):
+def plain_links(vectors: np.ndarray, least: float = 0.95) -> dict[int, tuple[int, int]]:
+    """Number of links and smallest reachable row of every vector, by comparing all."""
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= least
+    np.fill_diagonal(linked, False)
+    group, before = np.arange(len(vectors)), None
+    while before is None or (group != before).any():
+        before, group = group, np.minimum(group, np.where(linked, group[None, :], len(vectors)).min(1))
+    return {i: (int(linked[i].sum()), int(group[i])) for i in range(len(vectors))}
+
+
+@pytest.mark.parametrize("block", [2_000, 40])
+def test_vector_links_equal_brute_force(spark, block):
     luck = np.random.default_rng(1)
     centres = luck.normal(size=(60, 16))
     near = centres[luck.integers(0, 60, 300)] + luck.normal(0, 0.08, (300, 16))
     vectors = [*near.tolist(), near[0].tolist(), near[0].tolist(), None, [], [0.0] * 16, [float("nan")] * 16,
                [None] + [1.0] * 15, [1.0, 2.0]]
-    rows = similar_vectors.link_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"))
-    sound = np.array(vectors[:302])
-    unit = sound / np.linalg.norm(sound, axis=1, keepdims=True)
-    linked = unit @ unit.T >= 0.95
-    np.fill_diagonal(linked, False)
-    group = np.arange(302)
-    for _ in range(302):
-        group = np.minimum(group, np.where(linked, group[None, :], 302).min(1))
+    rows = similar_vectors.link_vectors(
+        spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"), block_vectors=block)
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in rows.collect()}
-    assert got == {i: (int(linked[i].sum()), int(group[i])) if i < 302 else (0, i) for i in range(len(vectors))}
+    assert got == plain_links(np.array(vectors[:302])) | {i: (0, i) for i in range(302, len(vectors))}
+
+
+def test_no_vectors_and_a_repeated_id(spark):
+    """The two vectors of id 1 share their links: one with 2, two with 3 and 4."""
     assert similar_vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.01, 0.0]), (1, [0.0, 0.0, 1.0]), (3, [0.0, 0.01, 1.0]), (4, [0.0, 0.02, 1.0])]
+    got = similar_vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == [(1, 3, 1), (1, 3, 1), (2, 1, 1), (3, 2, 1), (4, 2, 1)]
+
+
+def test_estimates_of_inner_products_are_unbiased():
+    """Over many pairs at one angle the mean estimate is their cosine, and the bound holds for nearly all of them."""
+    luck = np.random.default_rng(2)
+    a, b = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in luck.normal(size=(2, 2_000, 64)))
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.95 * a + (1 - 0.95 ** 2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    (one, f), (two, g) = similar_vectors.encode(a), similar_vectors.encode(b)
+    estimate = (similar_vectors.restore(one, 64)[0] * similar_vectors.restore(two, 64)[1]).sum(1) / f[:, 0] / g[:, 1]
+    assert abs(estimate.mean() - 0.95) < 0.003
+    reach = [similar_vectors.may_reach(np.stack([one[i], two[i]]), np.stack([f[i], g[i]]), 64, 0.95)[0, 1] for i in range(2_000)]
+    assert np.mean(reach) > 0.999
 
 
 def test_pair_below_the_threshold_is_checked_but_not_linked(spark):
