@@ -1,11 +1,12 @@
 """Lexical retrieval packing: fill fixed token windows with documents that share rare terms.
 
-The corpus is cut into shards of consecutive documents.  Each shard gets a
-BM25 inverted index over its token ids.  The first unused document seeds a
+Documents are first put in order of two minwise words, so that those with much
+in common lie together wherever they came from.  That order is cut into shards
+of consecutive documents.  Each shard gets a BM25 inverted index over its token ids.  The first unused document seeds a
 window, the index returns unused neighbours by score, and they fill the window
 greedily; the last one is cut where the window ends and its rest stays
-available.  A shard needs no other shard, so packing is one pass without a
-shuffle, and a lost task is simply run again.
+available.  A shard needs no other shard, so texts are shuffled once, and a lost
+task is simply run again.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import read_table
+from ledgerloom.llm.common import hash_words, mix, read_table, text_slices
 
 WINDOW = 2048
 SHARD_TOKENS = 1_500_000
@@ -162,6 +164,31 @@ def fill_windows(pieces: list, window: int) -> tuple[list[list[tuple]], list[tup
         windows.append(filled)
 
 
+def minwise_words(texts: pd.Series) -> pd.DataFrame:
+    """The words with the smallest hash under two hashings; texts that share many words often share these."""
+    keys = []
+    for _, part in text_slices(texts.tolist()):
+        words, first = hash_words(part)
+        least = np.full((len(part), 2), np.iinfo(np.int64).max)
+        filled = np.flatnonzero(np.diff(first))
+        if len(filled):
+            for i, values in enumerate((mix(words), mix(~words))):
+                least[filled, i] = np.minimum.reduceat(values, first[filled]).view(np.int64)
+        keys.append(least)
+    return pd.DataFrame(np.concatenate(keys or [np.empty((0, 2), np.int64)]), columns=["one", "two"])
+
+
+def related_together(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` in ranges of similar documents.
+
+    The id comes last in the order, so a word or text that very many documents share spreads over several ranges.
+    """
+    order = ["words.one", "words.two", "doc_id"]
+    words = F.pandas_udf(minwise_words, "one long, two long")
+    return (docs.select("doc_id", "text").withColumn("words", words("text"))
+            .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text"))
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
                    shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pack every document's tokens into sequences of at most ``window`` tokens.
@@ -217,7 +244,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
             emit(parts)
         yield flush()
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECES)
+    return related_together(docs).mapInPandas(run, PIECES)
 
 
 def power_of_two_parts(pieces: list[tuple]) -> Iterator[list[tuple]]:
