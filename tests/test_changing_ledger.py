@@ -83,3 +83,23 @@ def test_every_document_key_of_a_fact_has_a_member(spark, sf001):
         table = members(spark, sf001)
         assert table.count() == table.select(key).distinct().count()
         assert facts.where(F.col(key).isNotNull()).join(table, key, "left_anti").isEmpty()
+
+
+def test_calls_in_a_row_share_one_pass_over_the_ledger(spark, tiny, monkeypatch):
+    tables, store = ErpTables(spark, tiny), store_of(spark, "in-a-row")
+    mt.start_empty(tables, store)
+    views, states = [], []
+    whole_view, append = mt.fact_view, FactStore.append_facts
+    monkeypatch.setattr(mt, "fact_view", lambda *args, **options: views.append(1) or whole_view(*args, **options))
+
+    def append_and_look(self, facts):
+        append(self, facts)
+        states.append((self.facts().count(), self.state().where("status = 'U'").count()))
+
+    monkeypatch.setattr(FactStore, "append_facts", append_and_look)
+    calls = mt.refresh_until_done(tables, store, batch_size=900).collect()
+    assert len(calls) > 2 and len(views) <= 2
+    # Every call writes its own facts, and its load state before the next one starts.
+    loaded = [row.loaded for row in calls]
+    assert states == [(sum(loaded[:i + 1]), sum(loaded[:i])) for i in range(len(calls))]
+    assert facts_of(store.facts()) == facts_of(accounting_facts(tables))
