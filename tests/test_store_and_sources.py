@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.facts import FACT_OUTPUT_COLUMNS
@@ -114,3 +115,26 @@ def test_lowest_ids_across_blocks_match_a_plain_sort(spark):
     for n in (1, 17, 700, 2999, 5000):
         got = [r.fact_acct_id for r in lowest(df, n).collect()]
         assert sorted(got) == ids[:n]
+
+
+def test_rewritten_months_shuffle_their_rows_once(spark, monkeypatch):
+    monkeypatch.setattr("ledgerloom.plans.store.SLICE_ROWS", 100, raising=False)
+    store = FactStore(spark, new_work_dir(spark, "one-shuffle"))
+    month = F.when(F.col("id") < 900, 202401).otherwise(202402)
+    store.write_facts(spark.range(1000).select(
+        F.col("id").alias("fact_acct_id"), F.lit(1).alias("account_id"), F.lit("DR").alias("docstatus"), month.alias("acct_month")))
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(self, *args, **options):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    facts = store.facts().select("fact_acct_id", "acct_month")
+    store.apply_fact_changes(
+        updates=facts.where("fact_acct_id % 7 = 0").withColumn("docstatus", F.lit(None).cast("string")).checkpoint(),
+        update_cols=["docstatus"], deletes=facts.where("fact_acct_id % 10 = 3").checkpoint())
+    # One shuffle for the facts, one each for the updates and the deletions.
+    assert plans[0].count("Exchange hashpartitioning") == 3 and "REBALANCE" not in plans[0]
+    kept = {r.fact_acct_id: r.docstatus for r in store.facts().collect()}
+    assert kept == {i: None if i % 7 == 0 else "DR" for i in range(1000) if i % 10 != 3}
