@@ -138,3 +138,10 @@ def test_rewritten_months_shuffle_their_rows_once(spark, monkeypatch):
     assert plans[0].count("Exchange hashpartitioning") == 3 and "REBALANCE" not in plans[0]
     kept = {r.fact_acct_id: r.docstatus for r in store.facts().collect()}
     assert kept == {i: None if i % 7 == 0 else "DR" for i in range(1000) if i % 10 != 3}
+
+
+def test_whole_postings_are_compared_only_after_they_came_together(spark, tiny):
+    postings, _ = conform_ledger(ErpTables(spark, tiny).raw("fact_acct"))
+    plan = postings._jdf.queryExecution().executedPlan().toString()
+    # No hash table of whole rows in the tasks that read the ledger.
+    assert "HashAggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
