@@ -140,6 +140,29 @@ def test_rewritten_months_shuffle_their_rows_once(spark, monkeypatch):
     assert kept == {i: None if i % 7 == 0 else "DR" for i in range(1000) if i % 10 != 3}
 
 
+def test_few_changes_are_brought_to_the_facts(spark, monkeypatch):
+    store = FactStore(spark, new_work_dir(spark, "few-changes"))
+    monkeypatch.setattr("ledgerloom.plans.store.SLICE_ROWS", 150)
+    store.write_facts(spark.range(1000).select(
+        F.col("id").alias("fact_acct_id"), F.lit(1).alias("account_id"), F.lit("DR").alias("docstatus"),
+        (202401 + F.col("id") % 10).alias("acct_month")))
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(self, *args, **options):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    facts = store.facts().select("fact_acct_id", "acct_month")
+    store.apply_fact_changes(
+        updates=facts.where("fact_acct_id % 3 = 0").withColumn("docstatus", F.lit(None).cast("string")).checkpoint(),
+        update_cols=["docstatus"], deletes=facts.where("fact_acct_id % 10 = 3").checkpoint())
+    # A few months at a time, and no fact is shuffled.
+    assert len(plans) > 1 and not any("Exchange hashpartitioning" in p or "REBALANCE" in p for p in plans)
+    kept = {r.fact_acct_id: r.docstatus for r in store.facts().collect()}
+    assert kept == {i: None if i % 3 == 0 else "DR" for i in range(1000) if i % 10 != 3}
+
+
 def test_whole_postings_are_compared_only_after_they_came_together(spark, tiny):
     postings, _ = conform_ledger(ErpTables(spark, tiny).raw("fact_acct"))
     plan = postings._jdf.queryExecution().executedPlan().toString()
