@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.facts import FACT_OUTPUT_COLUMNS
-from ledgerloom.plans.accounting_facts import accounting_facts, build_fact_table
+from ledgerloom.plans.accounting_facts import accounting_facts, build_fact_table, facts_by_month
 from ledgerloom.plans.store import FactStore
 from ledgerloom.session import new_work_dir
 from ledgerloom.sources.ledger_extract import conform_ledger
@@ -163,6 +163,15 @@ def test_few_changes_are_brought_to_the_facts(spark, monkeypatch):
     assert kept == {i: None if i % 3 == 0 else "DR" for i in range(1000) if i % 10 != 3}
 
 
+def test_whole_postings_are_shuffled_once_for_the_fact_table(spark, tiny):
+    tables = ErpTables(spark, tiny)
+    facts = facts_by_month(tables, tables.fact_acct.unionByName(tables.fact_acct.limit(50)))
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    outermost = plan[:plan.index("REPARTITION_BY_COL")]
+    assert outermost.count("Exchange hashpartitioning(acct_month") == 1 and "SortMergeJoin" not in outermost
+    assert rows_of_spark(facts.select(*FACT_OUTPUT_COLUMNS)) == rows_of_spark(accounting_facts(tables))
+
+
 def test_whole_postings_are_compared_only_after_they_came_together(spark, tiny):
     postings, _ = conform_ledger(ErpTables(spark, tiny).raw("fact_acct"))
     plan = postings._jdf.queryExecution().executedPlan().toString()
