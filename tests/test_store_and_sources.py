@@ -172,6 +172,22 @@ def test_whole_postings_are_shuffled_once_for_the_fact_table(spark, tiny):
     assert rows_of_spark(facts.select(*FACT_OUTPUT_COLUMNS)) == rows_of_spark(accounting_facts(tables))
 
 
+def test_whole_postings_are_sorted_once_for_the_fact_table(spark, tiny, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def write_and_note(self, path, *args, **options):
+        plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    store = build_fact_table(ErpTables(spark, tiny), FactStore(spark, new_work_dir(spark, "one-sort")))
+    plan = plans[store.facts_path]
+    assert plan[:plan.index("REPARTITION_BY_COL")].count("Sort [") == 1
+    for path in store.facts().inputFiles():
+        accounts = [r.account_id for r in spark.read.parquet(path).select("account_id").coalesce(1).collect()]
+        assert accounts == sorted(accounts)
+
+
 def test_whole_postings_are_compared_only_after_they_came_together(spark, tiny):
     postings, _ = conform_ledger(ErpTables(spark, tiny).raw("fact_acct"))
     plan = postings._jdf.queryExecution().executedPlan().toString()
