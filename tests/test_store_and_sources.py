@@ -188,6 +188,25 @@ def test_whole_postings_are_sorted_once_for_the_fact_table(spark, tiny, monkeypa
         assert accounts == sorted(accounts)
 
 
+def test_months_rewritten_together_fit_the_tasks(spark, monkeypatch):
+    store = FactStore(spark, new_work_dir(spark, "fitting-months"))
+    monkeypatch.setattr("ledgerloom.plans.store.SLICE_ROWS", 300 // spark.sparkContext.defaultParallelism)
+    facts = spark.range(1000).select(
+        F.col("id").alias("fact_acct_id"), F.lit(1).alias("account_id"), (202401 + F.col("id") % 10).alias("acct_month"))
+    store.write_facts(facts)
+    rounds, overwrite = [], FactStore._overwrite
+
+    def overwrite_and_count(self, content, *args):
+        rounds.append(content.count())
+        overwrite(self, content, *args)
+
+    monkeypatch.setattr(FactStore, "_overwrite", overwrite_and_count)
+    changes = facts.where("fact_acct_id < 10").withColumn("account_id", F.lit(2)).checkpoint()
+    store.apply_fact_changes(updates=changes, update_cols=["account_id"])
+    assert sum(rounds) == 1000 and max(rounds) <= 300
+    assert {r.fact_acct_id: r.account_id for r in store.facts().collect()} == {i: 2 if i < 10 else 1 for i in range(1000)}
+
+
 def test_whole_postings_are_compared_only_after_they_came_together(spark, tiny):
     postings, _ = conform_ledger(ErpTables(spark, tiny).raw("fact_acct"))
     plan = postings._jdf.queryExecution().executedPlan().toString()
