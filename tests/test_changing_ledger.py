@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.facts import FACT_OUTPUT_COLUMNS
@@ -85,6 +86,22 @@ def test_every_document_key_of_a_fact_has_a_member(spark, sf001):
         assert facts.where(F.col(key).isNotNull()).join(table, key, "left_anti").isEmpty()
 
 
+def test_loaded_postings_are_added_without_another_shuffle(spark, tiny, monkeypatch):
+    tables = ErpTables(spark, tiny)
+    store = mt.start_empty(tables, store_of(spark, "one-load"))
+    mt.refresh(tables, store, batch_size=500)
+    plans, write = {}, DataFrameWriter.parquet
+
+    def write_and_note(self, path, *args, **options):
+        plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    mt.refresh(tables, store, batch_size=None)
+    assert "Exchange" not in plans[store.facts_path]
+    assert facts_of(store.facts()) == facts_of(accounting_facts(tables))
+
+
 def test_calls_in_a_row_share_one_pass_over_the_ledger(spark, tiny, monkeypatch):
     tables, store = ErpTables(spark, tiny), store_of(spark, "in-a-row")
     mt.start_empty(tables, store)
